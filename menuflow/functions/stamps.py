@@ -54,10 +54,28 @@ def parse_job_id(text: Column) -> Column:
     return _parse_fields(text, JOB_ID_TEXT)
 
 
+def ntz_literal(value: dt.datetime) -> Column:
+    """A zone-less timestamp literal, independent of the session and process zones."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+
+
+EPOCH_NTZ = dt.datetime(1970, 1, 1)
+
+
+def epoch_seconds(ts: Column) -> Column:
+    """Whole seconds since 1970-01-01 00:00:00 of a zone-less timestamp (floor)."""
+    micros = F.timestamp_diff("MICROSECOND", ntz_literal(EPOCH_NTZ), ts.cast("timestamp_ntz"))
+    return F.floor(micros / F.lit(1_000_000))
+
+
+def truncate_to_second(ts: Column) -> Column:
+    """A zone-less timestamp with its fraction of a second removed."""
+    return F.timestamp_add("SECOND", epoch_seconds(ts), ntz_literal(EPOCH_NTZ))
+
+
 def stamp_after(run_ts: dt.datetime, seconds: Column) -> Column:
     """``run_ts`` plus a number of seconds, formatted as a batch stamp."""
-    base = F.lit(run_ts).cast("timestamp_ntz")
-    return F.date_format(base + F.make_dt_interval(secs=seconds.cast("long")), STAMP_FORMAT)
+    return F.date_format(F.timestamp_add("SECOND", seconds.cast("bigint"), ntz_literal(run_ts)), STAMP_FORMAT)
 
 
 def job_id(started: Column) -> Column:

@@ -84,6 +84,16 @@ RUN_LOG_SCHEMA = T.StructType(
     ]
 )
 
+
+
+def run_log_schema(with_file: bool = False) -> T.StructType:
+    """A fresh copy of the audit schema, optionally with the ``log_file`` it came from."""
+    fields = list(RUN_LOG_SCHEMA.fields)
+    if with_file:
+        fields.append(T.StructField("log_file", T.StringType(), True))
+    return T.StructType(fields)
+
+
 # Step names written by the two batch jobs into the audit table.
 EXTRACT_STEP = "Module_1"
 LOAD_STEP = "Module_2"
