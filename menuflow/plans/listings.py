@@ -478,3 +478,45 @@ def validated_listings(pages: DataFrame, countries: DataFrame) -> DataFrame:
     return joined.withColumn("reason", quarantine_reason(joined)).drop(
         "_known_country", *[f"_text_{c}" for c in NUMERIC_COLUMNS]
     )
+
+
+def export_listings(rows: DataFrame, path: str) -> None:
+    """Write flat listing text as headerless quoted tab-separated files, replacing any earlier export."""
+    from menuflow.sources.delimited import write_tsv
+
+    write_tsv(rows, path, mode="overwrite")
+
+
+def export_listings_tsv(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the flat listings (without stamps) and read the export back with the same dialect."""
+    from menuflow.layout import listing_schema
+    from menuflow.session import scratch
+    from menuflow.sources.delimited import read_tsv
+
+    rows = extract_rows(listing_pages(spark, folder)).drop("filedate")
+    path = scratch(spark, "export")
+    export_listings(rows, path)
+    return read_tsv(spark, path, listing_schema(typed=False, extra=[("source_file", "string")]))
+
+
+def quarantine_invalid_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Split typed listings into valid and quarantined rows; one row per listing with its reason.
+
+    Valid rows go to a listings table, failing rows with their reason to a
+    quarantine table, both in a fresh database.
+    """
+    from menuflow.warehouse.tables import new_database
+
+    checked = validated_listings(listing_pages(spark, folder), country_codes(spark, folder))
+    db = new_database(spark, "checked")
+    checked.where(F.col("reason").isNull()).drop("reason").write.format("parquet").saveAsTable(f"{db}.listings")
+    checked.where(F.col("reason").isNotNull()).write.format("parquet").saveAsTable(f"{db}.quarantine")
+    valid = spark.table(f"{db}.listings").select("page_id", "position", "res_id", F.lit(None).cast("string").alias("reason"))
+    failed = spark.table(f"{db}.quarantine").select("page_id", "position", "res_id", "reason")
+    return valid.unionByName(failed)
+
+
+def pages_and_listings_per_file(pages: DataFrame) -> DataFrame:
+    """Per source file: page rows (repeats included) and flat listings."""
+    n = F.when(F.col("restaurants").isNull(), 0).otherwise(F.size("restaurants"))
+    return pages.groupBy("source_file").agg(F.count("*").alias("pages"), F.sum(n).cast("bigint").alias("listings"))

@@ -274,3 +274,26 @@ SELECT p.filedate, p.previous_filedate,
   (SELECT count(*) FROM ids a WHERE a.k = p.k - 1 AND a.res_id NOT IN (SELECT res_id FROM ids b WHERE b.k = p.k)) AS removed,
   coalesce(c.changed, 0) AS changed
 FROM pairs p LEFT JOIN changed c USING (k)"""
+
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+
+QUARANTINE_INVALID_LISTINGS_SQL = f"""WITH {FLAT_TEXT_CTE},
+both_forms AS (
+  SELECT page_id, CAST(position AS INTEGER) AS position,
+    {", ".join(f"{n} AS x_{n}, {_typed(n, t)} AS {n}" for n, _, t in LISTING_FIELDS)}
+  FROM flat_text
+),
+pts AS (
+  SELECT *,
+    CASE WHEN regexp_matches(longitude, '{_DECIMAL}') THEN TRY_CAST(longitude AS DOUBLE) END AS lon,
+    CASE WHEN regexp_matches(latitude, '{_DECIMAL}') THEN TRY_CAST(latitude AS DOUBLE) END AS lat
+  FROM both_forms
+)
+SELECT page_id, position, res_id, CASE
+  WHEN {" AND ".join(f"{n} IS NULL" for n, _, _ in LISTING_FIELDS)} THEN 'null_listing'
+  WHEN res_id IS NULL THEN 'no_res_id'
+  WHEN {" OR ".join(f"(x_{n} IS NOT NULL AND {n} IS NULL)" for n, _, t in LISTING_FIELDS if t != "string")} THEN 'bad_number'
+  WHEN country_id IS NULL OR country_id NOT IN (SELECT country_code FROM country_codes WHERE country_code IS NOT NULL) THEN 'unknown_country'
+  WHEN lon IS NULL OR lat IS NULL OR (lon = 0 AND lat = 0) OR lon NOT BETWEEN -180 AND 180 OR lat NOT BETWEEN -90 AND 90 THEN 'bad_coordinates'
+END AS reason
+FROM pts"""

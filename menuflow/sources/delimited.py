@@ -149,6 +149,8 @@ def read_tsv(spark: SparkSession, path: str, schema) -> DataFrame:
     options.pop("quoteAll")
     options.pop("escapeQuotes")
     options.pop("lineSep")
+    # On read, emptyValue replaces an empty field; the quoted "" is already empty.
+    options["emptyValue"] = ""
     return spark.read.schema(schema).options(**options).option("multiLine", "true").csv(path)
 
 

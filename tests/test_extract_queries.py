@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pandas as pd
 import pytest
 
-from menuflow.plans import extracts
+from menuflow.plans import extracts, extracts_sql
 from menuflow.sources.delimited import quoted_records
 from tests.compare import assert_same
 
@@ -97,16 +97,11 @@ def test_tsv_scan(spark, request, which):
     assert got == want
 
 
-FILEDATE_SQL = """SELECT file_name, substr(file_name, length(file_name) - 18, 15) AS filedate,
-  coalesce(regexp_matches(substr(file_name, length(file_name) - 18, 15), '^[0-9]{8}_[0-9]{6}$')
-           AND try_strptime(substr(file_name, length(file_name) - 18, 15), '%Y%m%d_%H%M%S') IS NOT NULL, false) AS valid
-FROM (SELECT DISTINCT file_name FROM extract_lines)"""
-
-
 @pytest.mark.parametrize("which", FOLDERS)
 def test_filedate_from_path(spark, request, which):
     folder = request.getfixturevalue(which)
-    assert_same(extracts.filedate_from_path(spark, folder), folder, FILEDATE_SQL)
+    assert_same(extracts.filedate_from_path(spark, folder), folder, extracts_sql.FILEDATE_FROM_PATH_SQL)
+    assert_same(extracts.tsv_scan(spark, folder), folder, extracts_sql.TSV_SCAN_SQL)
 
 
 def test_quoted_records_span_lines(spark):
