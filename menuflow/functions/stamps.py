@@ -73,6 +73,12 @@ def truncate_to_second(ts: Column) -> Column:
     return F.timestamp_add("SECOND", epoch_seconds(ts), ntz_literal(EPOCH_NTZ))
 
 
+def truncate_to_hour(ts: Column) -> Column:
+    """A zone-less timestamp truncated to the hour."""
+    hours = F.floor(epoch_seconds(ts) / F.lit(3600))
+    return F.timestamp_add("HOUR", hours, ntz_literal(EPOCH_NTZ))
+
+
 def stamp_after(run_ts: dt.datetime, seconds: Column) -> Column:
     """``run_ts`` plus a number of seconds, formatted as a batch stamp."""
     return F.date_format(F.timestamp_add("SECOND", seconds.cast("bigint"), ntz_literal(run_ts)), STAMP_FORMAT)

@@ -297,3 +297,6 @@ SELECT page_id, position, res_id, CASE
   WHEN lon IS NULL OR lat IS NULL OR (lon = 0 AND lat = 0) OR lon NOT BETWEEN -180 AND 180 OR lat NOT BETWEEN -90 AND 90 THEN 'bad_coordinates'
 END AS reason
 FROM pts"""
+
+EXPORT_LISTINGS_TSV_SQL = f"""WITH {FLAT_TEXT_CTE}
+SELECT {_COLS}, source_file FROM flat_text"""
