@@ -29,21 +29,21 @@ def running_sum(df: DataFrame, group: str, order: list[str], value: str, out: st
     """
     first = order[0]
     block = F.col(block_of) if block_of else F.floor(F.col(first) / F.lit(block_rows))
-    with_block = df.withColumn("_block", block)
-    totals = with_block.groupBy(group, "_block").agg(F.sum(value).alias("_block_sum"))
+    with_block = df.withColumn("_rs_block", block)
+    totals = with_block.groupBy(group, "_rs_block").agg(F.sum(value).alias("_rs_block_sum"))
     offsets = totals.select(
         group,
-        "_block",
+        "_rs_block",
         F.coalesce(
-            F.sum("_block_sum").over(
-                Window.partitionBy(group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+            F.sum("_rs_block_sum").over(
+                Window.partitionBy(group).orderBy("_rs_block").rowsBetween(Window.unboundedPreceding, -1)
             ),
             F.lit(0),
-        ).alias("_offset"),
+        ).alias("_rs_offset"),
     )
-    inner = Window.partitionBy(group, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    inner = Window.partitionBy(group, "_rs_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        with_block.join(offsets, [group, "_block"], "inner")
-        .withColumn(out, F.col("_offset") + F.sum(value).over(inner))
-        .drop("_block", "_offset")
+        with_block.join(offsets, [group, "_rs_block"], "inner")
+        .withColumn(out, F.col("_rs_offset") + F.sum(value).over(inner))
+        .drop("_rs_block", "_rs_offset")
     )

@@ -300,3 +300,37 @@ FROM pts"""
 
 EXPORT_LISTINGS_TSV_SQL = f"""WITH {FLAT_TEXT_CTE}
 SELECT {_COLS}, source_file FROM flat_text"""
+
+LISTING_CHANGE_HISTORY_SQL = f"""WITH {FLAT_TYPED_CTE},
+obs AS (
+  SELECT res_id, fetched_at, page_id, position, aggregate_rating, rating_text, average_cost_for_two, price_range,
+    lag(struct_pack(aggregate_rating, rating_text, average_cost_for_two, price_range))
+      OVER (PARTITION BY res_id ORDER BY fetched_at, page_id, position) AS prev,
+    row_number() OVER (PARTITION BY res_id ORDER BY fetched_at, page_id, position) AS n
+  FROM flat WHERE res_id IS NOT NULL AND fetched_at IS NOT NULL
+),
+flagged AS (
+  SELECT *, CASE WHEN n = 1 OR prev.aggregate_rating IS DISTINCT FROM aggregate_rating
+                   OR prev.rating_text IS DISTINCT FROM rating_text
+                   OR prev.average_cost_for_two IS DISTINCT FROM average_cost_for_two
+                   OR prev.price_range IS DISTINCT FROM price_range THEN 1 ELSE 0 END AS new_version
+  FROM obs
+),
+versioned AS (
+  SELECT *, sum(new_version) OVER (PARTITION BY res_id ORDER BY fetched_at, page_id, position ROWS UNBOUNDED PRECEDING) AS version FROM flagged
+),
+versions AS (
+  SELECT res_id, CAST(version AS INTEGER) AS version, min(fetched_at) AS valid_from,
+         any_value(aggregate_rating) AS aggregate_rating, any_value(rating_text) AS rating_text,
+         any_value(average_cost_for_two) AS average_cost_for_two, any_value(price_range) AS price_range
+  FROM versioned GROUP BY 1, 2
+)
+SELECT res_id, version, valid_from, lead(valid_from) OVER (PARTITION BY res_id ORDER BY version) AS valid_to,
+       aggregate_rating, rating_text, average_cost_for_two, price_range,
+       lead(valid_from) OVER (PARTITION BY res_id ORDER BY version) IS NULL AS is_current
+FROM versions"""
+
+APPROX_EXACT_DISTINCT_SQL = f"""WITH {FLAT_TYPED_CTE}
+SELECT lower(regexp_replace(city, '^\\s+|\\s+$', '', 'g')) AS city_key, count(DISTINCT res_id) AS restaurants
+FROM flat WHERE res_id IS NOT NULL AND city IS NOT NULL AND regexp_replace(city, '^\\s+|\\s+$', '', 'g') <> ''
+GROUP BY 1"""
