@@ -507,7 +507,11 @@ def quarantine_invalid_listings(spark: SparkSession, folder: str) -> DataFrame:
     """
     from menuflow.warehouse.tables import new_database
 
-    checked = validated_listings(listing_pages(spark, folder), country_codes(spark, folder))
+    from menuflow.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+    # Both tables come from one validation pass, checkpointed to the shared folder.
+    checked = validated_listings(listing_pages(spark, folder), country_codes(spark, folder)).checkpoint()
     db = new_database(spark, "checked")
     checked.where(F.col("reason").isNull()).drop("reason").write.format("parquet").saveAsTable(f"{db}.listings")
     checked.where(F.col("reason").isNotNull()).write.format("parquet").saveAsTable(f"{db}.quarantine")

@@ -36,6 +36,7 @@ from menuflow.layout import (
 )
 from menuflow.plans.listings import DEFAULT_RUN_TS, extract_rows
 from menuflow.sources.delimited import hive_text_fields, read_header_csv, write_tsv
+from menuflow.session import ensure_checkpoint_dir
 from menuflow.warehouse.audit import record_run
 from menuflow.warehouse.tables import append, create_table, drop_tables, overwrite, overwrite_partitions
 
@@ -111,20 +112,29 @@ def extract_job(
     audit_table: str,
     run_ts: dt.datetime = DEFAULT_RUN_TS,
     command: str = EXTRACT_COMMAND,
+    materialize: bool = False,
 ) -> DataFrame:
     """Write the stamped extract of ``pages`` to ``output`` and record the run.
 
-    The extract is written partitioned by ``filedate`` as headerless
-    tab-separated files, replacing the previous extract.  Returns the
-    extract rows (20 text columns, ``source_file``, ``filedate``).
+    The extract is written as headerless tab-separated files, replacing the
+    previous extract.  Returns the extract rows (20 text columns,
+    ``source_file``, ``filedate``); with ``materialize`` they are first
+    checkpointed to the shared folder, so a following load reads them
+    instead of flattening the pages again.
     """
     rows = extract_rows(pages, run_ts)
+    done: dict[str, DataFrame] = {}
 
     def work() -> None:
-        write_tsv(rows.repartition(PARTITION_COLUMN), output)
+        written = rows
+        if materialize:
+            ensure_checkpoint_dir(spark)
+            written = rows.checkpoint()
+        write_tsv(written, output)
+        done["rows"] = written
 
     _audited(spark, audit_table, EXTRACT_STEP, command, work)
-    return rows
+    return done["rows"]
 
 
 # --- load ----------------------------------------------------------------
@@ -140,12 +150,17 @@ def refresh_countries(spark: SparkSession, table: str, csv_path: str) -> None:
     overwrite(read_header_csv(spark, csv_path), table)
 
 
-def publish(batch: DataFrame, wh: Warehouse) -> DataFrame:
+def publish(batch: DataFrame, wh: Warehouse, materialize: bool = True) -> DataFrame:
     """Append raw rows and replace the batch's partitions; return the rejected files.
 
     Rows whose stamp is not 8 digits, underscore, 6 digits are rejected, so a
-    file loaded twice under a ``_copy_1`` name publishes nothing.
+    file loaded twice under a ``_copy_1`` name publishes nothing.  The batch
+    feeds three writes, so unless it is already materialized it is first
+    checkpointed to the shared folder and computed once.
     """
+    if materialize:
+        ensure_checkpoint_dir(batch.sparkSession)
+        batch = batch.checkpoint()
     well_formed = F.coalesce(F.col(PARTITION_COLUMN).rlike(STAMP_TEXT), F.lit(False))
     append(batch.select(*LISTING_COLUMNS, "source_file"), wh.raw)
     overwrite_partitions(batch.where(well_formed).select(*LISTING_COLUMNS, PARTITION_COLUMN), wh.listings)
@@ -160,6 +175,7 @@ def load_job(
     country_csv: str,
     wh: Warehouse,
     command: str | None = None,
+    materialize: bool = True,
 ) -> DataFrame:
     """Refresh the lookup, append raw rows, publish partitions and record the run.
 
@@ -171,7 +187,7 @@ def load_job(
 
     def work() -> None:
         refresh_countries(spark, wh.countries, country_csv)
-        publish(batch, wh)
+        publish(batch, wh, materialize)
 
     _audited(spark, wh.audit, LOAD_STEP, command, work)
     return spark.table(wh.listings)
@@ -195,8 +211,8 @@ def full_refresh(
     if reset:
         drop_tables(spark, wh.all_tables())
     ensure_tables(spark, wh)
-    rows = extract_job(spark, pages, extract_output, wh.audit, run_ts)
-    return load_job(spark, typed_extract(rows), country_csv, wh)
+    rows = extract_job(spark, pages, extract_output, wh.audit, run_ts, materialize=True)
+    return load_job(spark, typed_extract(rows), country_csv, wh, materialize=False)
 
 
 def read_partitions(spark: SparkSession, table: str, filedates: Sequence[str] | None = None) -> DataFrame:

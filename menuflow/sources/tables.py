@@ -10,9 +10,22 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread_small_input(df: DataFrame, key: str) -> DataFrame:
+    """Hash-spread a scan that yields fewer splits than the session's parallelism.
+
+    A Parquet row group cannot be split, so a small table written as one row
+    group is read by one or two tasks while flattening and typing are
+    CPU-bound.  Large inputs have many splits and pass through untouched.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism, key)
+    return df
+
+
 def listing_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Search-result pages, one row per fetched page, listings nested."""
-    return read_table(spark, folder, "listing_pages")
+    return spread_small_input(read_table(spark, folder, "listing_pages"), "page_id")
 
 
 def country_codes(spark: SparkSession, folder: str) -> DataFrame:
