@@ -26,17 +26,25 @@ DEFAULT_RUN_TS = dt.datetime(2024, 1, 5, 9, 0, 0)
 
 # --- building blocks -------------------------------------------------------
 
-def stamp_files(df: DataFrame, files: DataFrame, run_ts: dt.datetime, file_col: str = "source_file") -> DataFrame:
-    """Add ``filedate``: ``run_ts`` plus the file's rank among ``files`` in seconds."""
+def stamp_files(
+    df: DataFrame, files: DataFrame, run_ts: dt.datetime, file_col: str = "source_file", per: str = "file"
+) -> DataFrame:
+    """Add ``filedate``: ``run_ts`` plus the file's rank among ``files`` in seconds.
+
+    With ``per="run"`` every row gets the stamp of ``run_ts`` itself: one
+    partition per run, which suits runs over very many files.
+    """
+    if per == "run":
+        return df.withColumn("filedate", stamp_after(run_ts, F.lit(0)))
     ordinals = value_ordinals(files, file_col)
     stamps = ordinals.select(file_col, stamp_after(run_ts, F.col("ordinal")).alias("filedate"))
     return df.join(stamps, file_col, "left")
 
 
-def extract_rows(pages: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+def extract_rows(pages: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS, per: str = "file") -> DataFrame:
     """The stamped 20-column text extract plus ``source_file`` and ``filedate``."""
     flat = flatten_pages(pages, keep=("source_file",))
-    stamped = stamp_files(flat, pages, run_ts)
+    stamped = stamp_files(flat, pages, run_ts, per=per)
     return stamped.select(*LISTING_COLUMNS, "source_file", "filedate")
 
 
@@ -281,16 +289,17 @@ def votes_weighted_rating_by_cuisine(spark: SparkSession, folder: str) -> DataFr
 
 
 def repeated_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Pages delivered more than once, with the number of copies and whether all are identical."""
+    """Pages delivered more than once, with the number of copies and whether all are identical.
+
+    Only page ids that occur more than once (found by shuffling ids alone)
+    have their whole rows shuffled and compared.
+    """
     pages = listing_pages(spark, folder)
-    per_variant = pages.groupBy("page_id", F.struct(*pages.columns).alias("_row")).agg(
-        F.count("*").alias("_n")
-    )
-    return (
-        per_variant.groupBy("page_id")
-        .agg(F.sum("_n").alias("copies"), (F.count("*") == 1).alias("identical"))
-        .where(F.col("copies") > 1)
-    )
+    repeated = pages.groupBy("page_id").agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
+    candidates = pages.join(repeated.select("page_id"), "page_id", "left_semi")
+    variants = candidates.groupBy("page_id", F.struct(*pages.columns).alias("_row")).agg(F.count("*").alias("_n"))
+    per_page = variants.groupBy("page_id").agg((F.count("*") == 1).alias("identical"))
+    return repeated.join(per_page, "page_id").select("page_id", "copies", "identical")
 
 
 def _utc_date(ts: Column) -> Column:

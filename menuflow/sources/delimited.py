@@ -164,3 +164,17 @@ def read_header_csv(spark: SparkSession, path: str, schema=COUNTRY_SCHEMA) -> Da
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
+
+
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of the text files under ``path`` with the file each came from (``file_name``).
+
+    Line order is not kept; use ``json_text.read_lines`` where it matters.
+    """
+    return spark.read.text(path).select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
+
+
+def read_hive_text(spark: SparkSession, path: str) -> DataFrame:
+    """Headerless tab-separated files read as Hive text: 20 text fields and ``source_file``."""
+    lines = read_text_lines(spark, path)
+    return lines.select(*hive_text_fields(F.col("line")), F.col("file_name").alias("source_file"))

@@ -80,3 +80,9 @@ def record_run(
     )
     rows = facts.select(*run_records(F.col("step"), F.col("command"), F.col("started"), F.col("ended"), F.col("ok")))
     append(rows.select(*RUN_LOG_COLUMNS), table)
+
+
+def read_run_logs(spark: SparkSession, path: str) -> DataFrame:
+    """Audit records of the comma-separated log files under ``path``, with their file name."""
+    lines = spark.read.text(path).select(F.col("_metadata.file_name").alias("log_file"), F.col("value").alias("line"))
+    return parse_log_lines(lines)
