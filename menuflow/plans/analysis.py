@@ -247,3 +247,37 @@ def change_history(observations: DataFrame) -> DataFrame:
 def listing_change_history(spark: SparkSession, folder: str) -> DataFrame:
     """Type-2 history of every restaurant's rating, rating text, cost and price range."""
     return change_history(observed_listings(listing_pages(spark, folder)))
+
+
+# Days without a fresh listing after which a restaurant counts as stale.
+STALE_AFTER_DAYS = 30
+
+
+def stale_restaurants(spark: SparkSession, folder: str, days: int = STALE_AFTER_DAYS) -> DataFrame:
+    """Per city: current restaurants, those not fetched within ``days`` of the newest fetch, and the oldest fetch.
+
+    The newest fetch over all pages is a one-row aggregate, cross-joined to
+    the per-city counts.
+    """
+    pages = listing_pages(spark, folder)
+    newest = pages.agg(F.max("fetched_at").alias("newest"))
+    current = with_city_key(current_listings(pages))
+    cutoff_us = F.unix_micros(F.col("newest")) - F.lit(days * 86_400_000_000)
+    flagged = current.crossJoin(F.broadcast(newest)).withColumn("_stale", F.unix_micros("fetched_at") < cutoff_us)
+    return flagged.groupBy("city_key").agg(
+        F.count("*").alias("restaurants"),
+        F.count(F.when(F.col("_stale"), 1)).alias("stale"),
+        F.min("fetched_at").alias("oldest_fetch"),
+    )
+
+
+def rating_text_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Current restaurants whose rating text differs from the band most rated restaurants
+    with the same rating carry (ties to the smallest text)."""
+    labelled = _labelled(current_listings(listing_pages(spark, folder)))
+    model = rating_band_model(labelled)
+    return (
+        labelled.join(model, "aggregate_rating")
+        .where(F.col("rating_text") != F.col("band"))
+        .select("res_id", "aggregate_rating", "rating_text", F.col("band").alias("expected_band"))
+    )

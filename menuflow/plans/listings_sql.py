@@ -334,3 +334,20 @@ APPROX_EXACT_DISTINCT_SQL = f"""WITH {FLAT_TYPED_CTE}
 SELECT lower(regexp_replace(city, '^\\s+|\\s+$', '', 'g')) AS city_key, count(DISTINCT res_id) AS restaurants
 FROM flat WHERE res_id IS NOT NULL AND city IS NOT NULL AND regexp_replace(city, '^\\s+|\\s+$', '', 'g') <> ''
 GROUP BY 1"""
+
+STALE_RESTAURANTS_SQL = f"""WITH {CURRENT_CTE},
+newest AS (SELECT max(fetched_at) AS newest FROM listing_pages)
+SELECT city_key, count(*) AS restaurants,
+       count(*) FILTER (WHERE epoch_us(fetched_at) < epoch_us(newest) - 30 * 86400000000) AS stale,
+       min(fetched_at) AS oldest_fetch
+FROM cur_city, newest GROUP BY city_key"""
+
+RATING_TEXT_MISMATCH_SQL = f"""WITH {CURRENT_CTE},
+lab AS (SELECT * FROM cur WHERE aggregate_rating > 0 AND rating_text IS NOT NULL),
+counts AS (SELECT aggregate_rating, rating_text, count(*) AS n FROM lab GROUP BY 1, 2),
+model AS (
+  SELECT aggregate_rating, rating_text AS band FROM counts
+  QUALIFY row_number() OVER (PARTITION BY aggregate_rating ORDER BY n DESC, rating_text) = 1
+)
+SELECT l.res_id, l.aggregate_rating, l.rating_text, m.band AS expected_band
+FROM lab l JOIN model m USING (aggregate_rating) WHERE l.rating_text <> m.band"""

@@ -178,3 +178,10 @@ def test_cost_model_beats_global_median(spark, request, which):
 def test_change_history(spark, request, which):
     folder = request.getfixturevalue(which)
     assert_same(A.listing_change_history(spark, folder), folder, S.LISTING_CHANGE_HISTORY_SQL)
+
+
+@pytest.mark.parametrize("which", FOLDERS)
+def test_stale_and_mismatch(spark, request, which):
+    folder = request.getfixturevalue(which)
+    assert_same(A.stale_restaurants(spark, folder), folder, S.STALE_RESTAURANTS_SQL)
+    assert_same(A.rating_text_mismatch(spark, folder), folder, S.RATING_TEXT_MISMATCH_SQL)
