@@ -60,3 +60,9 @@ def test_run_stamp(spark, sf_tiny):
 
     stamps = {r.filedate for r in extract_rows(listing_pages(spark, sf_tiny), dt.datetime(2024, 1, 5, 9), per="run").select("filedate").distinct().collect()}
     assert stamps == {"20240105_090000"}
+
+
+def test_read_lines_keeps_inner_empty_lines(spark, tmp_path):
+    _write(tmp_path, "b.txt", "x\n\n")
+    got = sorted((r.line_no, r.line) for r in read_lines(spark, str(tmp_path)).collect())
+    assert got == [(1, "x"), (2, "")]
