@@ -7,8 +7,6 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-STAMP_FORMAT = "yyyyMMdd_HHmmss"
-JOB_ID_FORMAT = "yyyy:MM:dd:HH:mm:ss"
 # A well-formed batch stamp: 8 digits, underscore, 6 digits.
 STAMP_TEXT = r"^[0-9]{8}_[0-9]{6}$"
 # Audit times: yyyy-MM-dd HH:mm:ss, local, no zone.
@@ -79,16 +77,26 @@ def truncate_to_hour(ts: Column) -> Column:
     return F.timestamp_add("HOUR", hours, ntz_literal(EPOCH_NTZ))
 
 
+def format_fields(ts: Column, template: str) -> Column:
+    """Format a zone-less timestamp from its own fields, whatever the session zone.
+
+    ``template`` takes year, month, day, hour, minute and second in order.
+    """
+    return F.format_string(
+        template, F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts), F.second(ts)
+    )
+
+
+STAMP_TEMPLATE = "%04d%02d%02d_%02d%02d%02d"
+JOB_ID_TEMPLATE = "%04d:%02d:%02d:%02d:%02d:%02d"
+
+
 def stamp_after(run_ts: dt.datetime, seconds: Column) -> Column:
     """``run_ts`` plus a number of seconds, formatted as a batch stamp."""
-    return F.date_format(F.timestamp_add("SECOND", seconds.cast("bigint"), ntz_literal(run_ts)), STAMP_FORMAT)
+    return format_fields(F.timestamp_add("SECOND", seconds.cast("bigint"), ntz_literal(run_ts)), STAMP_TEMPLATE)
 
 
 def job_id(started: Column) -> Column:
-    """Audit job id derived from the start instant."""
-    return F.date_format(started, JOB_ID_FORMAT)
-
-
-def seconds_between(start: Column, end: Column) -> Column:
-    """Whole seconds from ``start`` to ``end`` (zone-less timestamps)."""
-    return F.unix_timestamp(end.cast("timestamp_ntz")) - F.unix_timestamp(start.cast("timestamp_ntz"))
+    """Audit job id derived from the start instant (``yyyy:MM:dd:HH:mm:ss``)."""
+    ts = started.cast("timestamp_ntz")
+    return F.when(ts.isNotNull(), format_fields(ts, JOB_ID_TEMPLATE))
