@@ -9,12 +9,30 @@ from pyspark.sql import functions as F
 def value_ordinals(df: DataFrame, column: str, out: str = "ordinal") -> DataFrame:
     """Distinct values of ``column`` with their 0-based rank in ascending byte order.
 
-    Byte order of UTF-8 text is code point order.  The distinct list is
-    ranked in a single task: it is meant for lists Spark already holds on the
-    driver, such as the files of one input folder.
+    Byte order of UTF-8 text is code point order.  The distinct values are
+    range-partitioned; each partition's rank offset is the count of values in
+    earlier partitions (a table with one row per partition), and ranks inside
+    a partition come from a window over that partition alone.  The partition
+    each value lands in is fixed by a checkpoint, so every branch of the plan
+    sees the same blocks.
     """
+    from menuflow.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
     distinct = df.select(column).where(F.col(column).isNotNull()).distinct()
-    return distinct.select(column, (F.row_number().over(Window.orderBy(column)) - 1).cast("int").alias(out))
+    ranged = distinct.repartitionByRange(column).withColumn("_vo_block", F.spark_partition_id()).checkpoint()
+    counts = ranged.groupBy("_vo_block").agg(F.count("*").alias("_vo_n"))
+    offsets = counts.select(
+        "_vo_block",
+        F.coalesce(
+            F.sum("_vo_n").over(Window.orderBy("_vo_block").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_vo_offset"),
+    )
+    local = F.row_number().over(Window.partitionBy("_vo_block").orderBy(column)) - 1
+    return (
+        ranged.join(offsets, "_vo_block")
+        .select(column, (F.col("_vo_offset") + local).cast("int").alias(out))
+    )
 
 
 def running_sum(df: DataFrame, group: str, order: list[str], value: str, out: str, block_rows: int = 4096,
@@ -47,3 +65,24 @@ def running_sum(df: DataFrame, group: str, order: list[str], value: str, out: st
         .withColumn(out, F.col("_rs_offset") + F.sum(value).over(inner))
         .drop("_rs_block", "_rs_offset")
     )
+
+
+def running_max(df: DataFrame, group: str | None, order: list[str], value: str, out: str, block_of: str) -> DataFrame:
+    """Inclusive running maximum of ``value`` in ``order`` (per ``group`` if given), over blocks.
+
+    ``block_of`` names an integer column whose blocks follow ``order``; each
+    block's maximum of earlier blocks comes from a window over the small
+    table of block maxima.
+    """
+    keys = [group] if group else []
+    totals = df.groupBy(*keys, block_of).agg(F.max(value).alias("_rm_block_max"))
+    w = Window.partitionBy(*keys).orderBy(block_of) if keys else Window.orderBy(block_of)
+    earlier = totals.select(
+        *keys, block_of, F.max("_rm_block_max").over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("_rm_before")
+    )
+    inner = Window.partitionBy(*keys, block_of).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        df.join(earlier, [*keys, block_of])
+        .withColumn(out, F.greatest(F.col("_rm_before"), F.max(value).over(inner)))
+        .drop("_rm_before")
+    )

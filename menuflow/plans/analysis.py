@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from menuflow.functions.text import city_key, collapsed_key
 from menuflow.operators.components import connected_components
-from menuflow.operators.ordinals import running_sum
+from menuflow.operators.ordinals import running_max, running_sum, value_ordinals
 from menuflow.plans.listings import current_listings, observed_listings, with_city_key
 from menuflow.session import ensure_checkpoint_dir
 from menuflow.sources.tables import listing_pages
@@ -108,18 +108,27 @@ def predict_band(model: DataFrame, rows: DataFrame) -> DataFrame:
     """Band of each row's rating; unseen ratings take the band of the nearest rating below
     (above when none is below).
 
-    The fallback orders the distinct rating values only, so its single window
-    holds one row per rating value, not per restaurant.
+    Distinct rating values are ranked, and the nearest known rating below each
+    value is a running maximum over blocks of ranks, so no single task holds
+    the whole list of values.
     """
-    values = rows.select("aggregate_rating").distinct().join(model, "aggregate_rating", "full")
-    w_down = Window.orderBy("aggregate_rating").rowsBetween(Window.unboundedPreceding, 0)
-    w_up = Window.orderBy("aggregate_rating").rowsBetween(0, Window.unboundedFollowing)
-    filled = values.select(
-        "aggregate_rating",
-        F.coalesce(
-            F.last("band", ignorenulls=True).over(w_down), F.first("band", ignorenulls=True).over(w_up)
-        ).alias("predicted_band"),
+    values = rows.select("aggregate_rating").union(model.select("aggregate_rating")).distinct()
+    ranked = value_ordinals(values, "aggregate_rating", out="k").join(model, "aggregate_rating", "left")
+    ranked = ranked.withColumn("_block", F.floor(F.col("k") / 1024)).withColumn(
+        "_known_k", F.when(F.col("band").isNotNull(), F.col("k"))
     )
+    below = running_max(ranked, None, ["k"], "_known_k", "_below_k", "_block")
+    flipped = ranked.select(
+        (-F.col("k")).alias("k"), F.floor(-F.col("k") / 1024).alias("_block"), (-F.col("_known_k")).alias("_known_k")
+    )
+    above = running_max(flipped, None, ["k"], "_known_k", "_above_k", "_block").select(
+        (-F.col("k")).alias("k"), (-F.col("_above_k")).alias("_above_k")
+    )
+    bands = ranked.select(F.col("k").alias("_src_k"), "band").where(F.col("band").isNotNull())
+    chosen = below.join(above, "k").select(
+        "aggregate_rating", F.coalesce("_below_k", "_above_k").alias("_src_k")
+    )
+    filled = chosen.join(bands, "_src_k", "left").select("aggregate_rating", F.col("band").alias("predicted_band"))
     return rows.join(filled, "aggregate_rating", "left")
 
 

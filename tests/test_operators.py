@@ -107,3 +107,26 @@ def test_text_keys(spark):
     df = spark.createDataFrame([("  Port  Lumen ", " Cafe,  café ,,CAFE, Thai ")], "c string, k string")
     r = df.select(city_key(F.col("c")).alias("ck"), collapsed_key(F.col("c")).alias("nk"), cuisine_list(F.col("k")).alias("cl")).first()
     assert r.ck == "port  lumen" and r.nk == "port lumen" and sorted(r.cl) == ["cafe", "café", "thai"]
+
+
+def test_band_fallback_uses_nearest_known_rating(spark):
+    from menuflow.plans.analysis import predict_band
+
+    # Ratings and bands made up for the test; 1.0 and 4.9 are unseen.
+    model = spark.createDataFrame([(2.0, "Poor"), (3.0, "Average"), (4.5, "Excellent")], "aggregate_rating double, band string")
+    rows = spark.createDataFrame([(1, 1.0), (2, 2.0), (3, 3.5), (4, 4.9)], "res_id long, aggregate_rating double")
+    got = {r.res_id: r.predicted_band for r in predict_band(model, rows).collect()}
+    assert got == {1: "Poor", 2: "Poor", 3: "Average", 4: "Excellent"}
+
+
+def test_running_max_over_blocks(spark):
+    rows = [(i, i // 3, (i * 7) % 11 if i % 4 else None) for i in range(40)]
+    df = spark.createDataFrame(rows, "k int, b long, v int")
+    from menuflow.operators.ordinals import running_max
+
+    got = {r.k: r.m for r in running_max(df, None, ["k"], "v", "m", "b").collect()}
+    best = None
+    for k, _, v in rows:
+        if v is not None:
+            best = v if best is None else max(best, v)
+        assert got[k] == best
