@@ -122,11 +122,11 @@ def extract_job(
     checkpointed to the shared folder, so a following load reads them
     instead of flattening the pages again.
     """
-    rows = extract_rows(pages, run_ts)
     done: dict[str, DataFrame] = {}
 
     def work() -> None:
-        written = rows
+        # Building the rows runs jobs (file ranks), so it belongs to the audited work.
+        written = extract_rows(pages, run_ts)
         if materialize:
             ensure_checkpoint_dir(spark)
             written = rows.checkpoint()
