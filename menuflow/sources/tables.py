@@ -34,8 +34,11 @@ def country_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Text lines of inbox JSON files: file_name, line_no, line."""
-    return read_table(spark, folder, "feed_lines")
+    """Text lines of inbox JSON files: file_name, line_no, line.
+
+    JSON parsing is CPU-bound, so a small table is spread over all cores.
+    """
+    return spread_small_input(read_table(spark, folder, "feed_lines"), "line_id")
 
 
 def extract_lines(spark: SparkSession, folder: str) -> DataFrame:
