@@ -38,13 +38,10 @@ def shared_root(spark: SparkSession) -> str:
     without it gets a fresh temporary folder, registered as its checkpoint
     folder; on a cluster the setting is required.
     """
+    root = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        try:
-            root = spark.conf.get("spark.checkpoint.dir")
-        except Exception:
-            root = None
+        root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
         current = sc.getCheckpointDir()
         if current:

@@ -17,8 +17,13 @@ def spread_small_input(df: DataFrame, key: str) -> DataFrame:
     group is read by one or two tasks while flattening and typing are
     CPU-bound.  Large inputs have many splits and pass through untouched.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
+    try:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a SparkContext (remote clients) read as is.
+        return df
+    if splits < parallelism:
         return df.repartition(parallelism, key)
     return df
 
