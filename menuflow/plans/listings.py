@@ -533,3 +533,16 @@ def pages_and_listings_per_file(pages: DataFrame) -> DataFrame:
     """Per source file: page rows (repeats included) and flat listings."""
     n = F.when(F.col("restaurants").isNull(), 0).otherwise(F.size("restaurants"))
     return pages.groupBy("source_file").agg(F.count("*").alias("pages"), F.sum(n).cast("bigint").alias("listings"))
+
+
+def city_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Per normalised city over all flat listings: distinct raw spellings, listings, and the
+    most common spelling (ties to the smallest text), to guide cleaning of city names."""
+    flat = flatten_pages(listing_pages(spark, folder), keep=())
+    keyed = flat.select("city", city_key(F.col("city")).alias("city_key")).where(F.col("city_key").isNotNull())
+    per_spelling = keyed.groupBy("city_key", "city").agg(F.count("*").alias("n"))
+    return per_spelling.groupBy("city_key").agg(
+        F.count("*").alias("spellings"),
+        F.sum("n").alias("listings"),
+        F.min(F.struct((-F.col("n")).alias("m"), F.col("city").alias("c"))).getField("c").alias("main_spelling"),
+    )

@@ -351,3 +351,13 @@ model AS (
 )
 SELECT l.res_id, l.aggregate_rating, l.rating_text, m.band AS expected_band
 FROM lab l JOIN model m USING (aggregate_rating) WHERE l.rating_text <> m.band"""
+
+CITY_NAME_VARIANTS_SQL = f"""WITH {FLAT_TEXT_CTE},
+keyed AS (
+  SELECT city, lower(regexp_replace(city, '^\\s+|\\s+$', '', 'g')) AS city_key FROM flat_text
+  WHERE city IS NOT NULL AND regexp_replace(city, '^\\s+|\\s+$', '', 'g') <> ''
+),
+per_spelling AS (SELECT city_key, city, count(*) AS n FROM keyed GROUP BY 1, 2)
+SELECT city_key, count(*) AS spellings, sum(n) AS listings,
+       arg_min(city, struct_pack(m := -n, c := city)) AS main_spelling
+FROM per_spelling GROUP BY city_key"""

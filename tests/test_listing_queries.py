@@ -36,6 +36,7 @@ CASES = [
     ("data_quality_report", L.data_quality_report, S.DATA_QUALITY_REPORT_SQL),
     ("late_arrival_report", L.late_arrival_report, S.LATE_ARRIVAL_REPORT_SQL),
     ("batch_diff", L.batch_diff, S.BATCH_DIFF_SQL),
+    ("city_name_variants", L.city_name_variants, S.CITY_NAME_VARIANTS_SQL),
 ]
 
 
