@@ -129,7 +129,7 @@ def extract_job(
         written = extract_rows(pages, run_ts)
         if materialize:
             ensure_checkpoint_dir(spark)
-            written = rows.checkpoint()
+            written = written.checkpoint()
         write_tsv(written, output)
         done["rows"] = written
 
