@@ -108,10 +108,14 @@ def predict_band(model: DataFrame, rows: DataFrame) -> DataFrame:
     """Band of each row's rating; unseen ratings take the band of the nearest rating below
     (above when none is below).
 
-    Distinct rating values are ranked, and the nearest known rating below each
+    When every rating is known to the model this is a plain join.  Otherwise
+    distinct rating values are ranked, and the nearest known rating below each
     value is a running maximum over blocks of ranks, so no single task holds
     the whole list of values.
     """
+    unseen = rows.select("aggregate_rating").join(model, "aggregate_rating", "left_anti")
+    if unseen.limit(1).count() == 0:
+        return rows.join(model.withColumnRenamed("band", "predicted_band"), "aggregate_rating", "left")
     values = rows.select("aggregate_rating").union(model.select("aggregate_rating")).distinct()
     ranked = value_ordinals(values, "aggregate_rating", out="k").join(model, "aggregate_rating", "left")
     ranked = ranked.withColumn("_block", F.floor(F.col("k") / 1024)).withColumn(
