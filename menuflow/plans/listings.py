@@ -13,12 +13,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from menuflow.functions.stamps import stamp_after
+from menuflow.functions.typing import conform_columns
 from menuflow.functions.text import city_key, collapsed_key, cuisine_list, decimal_value, is_plausible_coordinate, strip_outer
-from menuflow.layout import LISTING_COLUMNS, NUMERIC_COLUMNS
+from menuflow.layout import LISTING_COLUMNS, NUMERIC_COLUMNS, listing_schema
 from menuflow.operators.flatten import all_null_listing, explode_listings, flatten_pages, listing_text_columns, pluck, typed_listings
 from menuflow.operators.latest import latest_by_key, newest_listing_order
 from menuflow.operators.ordinals import value_ordinals
+from menuflow.session import ensure_checkpoint_dir, scratch
+from menuflow.sources.delimited import read_tsv, write_tsv
 from menuflow.sources.tables import country_codes, listing_pages
+from menuflow.warehouse.tables import new_database
 
 # Run time used for the batch stamps of the extract job in these queries.
 DEFAULT_RUN_TS = dt.datetime(2024, 1, 5, 9, 0, 0)
@@ -340,7 +344,7 @@ def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     typed = flat.select(
         "source_file",
         *LISTING_COLUMNS,
-        *[e.alias(typed_names[c]) for c, e in zip(LISTING_COLUMNS, _typed_exprs())],
+        *[e.alias(typed_names[c]) for c, e in zip(LISTING_COLUMNS, conform_columns())],
     )
     aggs = [F.count("*").alias("rows")]
     for c in LISTING_COLUMNS:
@@ -362,12 +366,6 @@ def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _typed_exprs() -> list[Column]:
-    from menuflow.functions.typing import conform_columns
-
-    return conform_columns()
-
-
 def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per fetch day: distinct pages, pages arriving over a day late, and the largest delay."""
     pages = listing_pages(spark, folder).select("page_id", "fetched_at", "arrived_at").dropDuplicates(["page_id"])
@@ -444,7 +442,7 @@ def batch_stamp(spark: SparkSession, folder: str, run_ts: dt.datetime = DEFAULT_
     )
 
 
-def quarantine_reason(rows: DataFrame, text: DataFrame | None = None) -> Column:
+def quarantine_reason() -> Column:
     """First failed validation rule of a typed listing row, NULL when valid.
 
     Expects the typed columns plus ``_text_<col>`` text columns for numeric
@@ -472,8 +470,6 @@ def quarantine_reason(rows: DataFrame, text: DataFrame | None = None) -> Column:
 
 def validated_listings(pages: DataFrame, countries: DataFrame) -> DataFrame:
     """Typed listings with page, position and ``reason`` (NULL when the row is valid)."""
-    from menuflow.functions.typing import conform_columns
-
     flat = flatten_pages(pages, keep=("page_id", "source_file", "fetched_at"))
     typed = flat.select(
         "page_id", "source_file", "fetched_at", "position",
@@ -484,24 +480,18 @@ def validated_listings(pages: DataFrame, countries: DataFrame) -> DataFrame:
     joined = typed.join(known, "country_id", "left").withColumn(
         "_known_country", F.coalesce("_known_country", F.lit(False))
     )
-    return joined.withColumn("reason", quarantine_reason(joined)).drop(
+    return joined.withColumn("reason", quarantine_reason()).drop(
         "_known_country", *[f"_text_{c}" for c in NUMERIC_COLUMNS]
     )
 
 
 def export_listings(rows: DataFrame, path: str) -> None:
     """Write flat listing text as headerless quoted tab-separated files, replacing any earlier export."""
-    from menuflow.sources.delimited import write_tsv
-
     write_tsv(rows, path, mode="overwrite")
 
 
 def export_listings_tsv(spark: SparkSession, folder: str) -> DataFrame:
     """Export the flat listings (without stamps) and read the export back with the same dialect."""
-    from menuflow.layout import listing_schema
-    from menuflow.session import scratch
-    from menuflow.sources.delimited import read_tsv
-
     rows = extract_rows(listing_pages(spark, folder)).drop("filedate")
     path = scratch(spark, "export")
     export_listings(rows, path)
@@ -514,10 +504,6 @@ def quarantine_invalid_listings(spark: SparkSession, folder: str) -> DataFrame:
     Valid rows go to a listings table, failing rows with their reason to a
     quarantine table, both in a fresh database.
     """
-    from menuflow.warehouse.tables import new_database
-
-    from menuflow.session import ensure_checkpoint_dir
-
     ensure_checkpoint_dir(spark)
     # Both tables come from one validation pass, checkpointed to the shared folder.
     checked = validated_listings(listing_pages(spark, folder), country_codes(spark, folder)).checkpoint()

@@ -22,6 +22,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from menuflow.functions.stamps import STAMP_TEXT, filedate_from_path
 from menuflow.functions.typing import conform_columns
@@ -85,9 +86,7 @@ def ensure_tables(spark: SparkSession, wh: Warehouse) -> None:
     create_table(spark, wh.rejected, _rejected_schema())
 
 
-def _rejected_schema():
-    from pyspark.sql import types as T
-
+def _rejected_schema() -> T.StructType:
     return T.StructType(
         [T.StructField("source_file", T.StringType()), T.StructField(PARTITION_COLUMN, T.StringType())]
     )
