@@ -6,6 +6,8 @@ import math
 from collections import defaultdict
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from menuflow.operators.components import connected_components
@@ -185,3 +187,43 @@ def test_stale_and_mismatch(spark, request, which):
     folder = request.getfixturevalue(which)
     assert_same(A.stale_restaurants(spark, folder), folder, S.STALE_RESTAURANTS_SQL)
     assert_same(A.rating_text_mismatch(spark, folder), folder, S.RATING_TEXT_MISMATCH_SQL)
+
+
+def _union_find(edges):
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    hubs = defaultdict(list)
+    for n, h in edges:
+        find(n)
+        hubs[h].append(n)
+    for members in hubs.values():
+        for m in members[1:]:
+            a, b = find(members[0]), find(m)
+            if a != b:
+                parent[max(a, b)] = min(a, b)
+    return {x: find(x) for x in parent}
+
+
+def test_components_long_chain(spark):
+    # A made-up chain of 300 nodes through 299 hubs, numbered out of order.
+    order = [(i * 37) % 300 for i in range(300)]
+    edges = [(order[i], f"h{i}") for i in range(299)] + [(order[i + 1], f"h{i}") for i in range(299)]
+    df = spark.createDataFrame(edges, "n long, h string")
+    got = {r.n: r.component for r in connected_components(df, "n", "h").collect()}
+    assert got == _union_find(edges)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.integers(0, 40), st.integers(0, 25)), min_size=1, max_size=60))
+def test_components_match_union_find(spark, pairs):
+    edges = [(n, f"h{h}") for n, h in pairs]
+    df = spark.createDataFrame(edges, "n long, h string")
+    got = {r.n: r.component for r in connected_components(df, "n", "h").collect()}
+    assert got == _union_find(edges)
