@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from menuflow.functions.stamps import STAMP_TEXT, filedate_from_path
+from menuflow.functions.stamps import STAMP_TEXT, filedate_from_path, stamp_after
 from menuflow.functions.typing import conform_columns
 from menuflow.layout import (
     COUNTRY_SCHEMA,
@@ -35,6 +35,7 @@ from menuflow.layout import (
     listing_schema,
     run_log_schema,
 )
+from menuflow.plans.inbox import corrupt_records_per_file, text_listings
 from menuflow.plans.listings import DEFAULT_RUN_TS, extract_rows
 from menuflow.sources.delimited import hive_text_fields, read_header_csv, write_tsv
 from menuflow.session import ensure_checkpoint_dir
@@ -231,3 +232,41 @@ def partition_inventory(listings: DataFrame) -> DataFrame:
     return listings.groupBy(PARTITION_COLUMN).agg(
         F.count("*").alias("rows"), F.count_distinct("res_id").alias("restaurants")
     )
+
+
+def corrupt_report_schema() -> T.StructType:
+    return T.StructType(
+        [
+            T.StructField("run_stamp", T.StringType()),
+            T.StructField("source_file", T.StringType()),
+            T.StructField("corrupt_records", T.LongType()),
+        ]
+    )
+
+
+def text_extract_job(
+    spark: SparkSession,
+    lines: DataFrame,
+    output: str,
+    audit_table: str,
+    report_table: str,
+    run_ts: dt.datetime = DEFAULT_RUN_TS,
+    command: str = EXTRACT_COMMAND,
+) -> DataFrame:
+    """The extract run on raw JSON inbox lines: typed flat listings written as TSV.
+
+    The run's corrupt-record count per file is appended to ``report_table``
+    under the run's stamp, and the run is audited.  Returns the typed rows.
+    """
+    rows = text_listings(lines).select(*conform_columns(), "source_file")
+    create_table(spark, report_table, corrupt_report_schema())
+
+    def work() -> None:
+        write_tsv(rows, output)
+        report = corrupt_records_per_file(lines).select(
+            stamp_after(run_ts, F.lit(0)).alias("run_stamp"), "source_file", "corrupt_records"
+        )
+        append(report, report_table)
+
+    _audited(spark, audit_table, EXTRACT_STEP, command, work)
+    return rows

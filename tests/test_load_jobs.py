@@ -124,3 +124,19 @@ def test_extract_job_writes_and_audits(spark, sf_tiny, wh):
     back = read_tsv(spark, out, listing_schema(typed=False, extra=[("source_file", "string")]))
     assert back.count() == rows.count()
     assert [r.job_status for r in spark.table(wh.audit).collect()] == ["SUCCESS"]
+
+
+def test_text_extract_reports_corrupt_records(spark, sf_small):
+    from menuflow.plans.inbox import corrupt_records_per_file
+    from menuflow.sources.tables import feed_lines
+    from menuflow.warehouse.audit import create_audit_table
+
+    db = new_database(spark, "t")
+    create_audit_table(spark, f"{db}.run_log")
+    lines = feed_lines(spark, sf_small)
+    rows = P.text_extract_job(spark, lines, scratch(spark, "text-x"), f"{db}.run_log", f"{db}.corrupt")
+    report = {r.source_file: r.corrupt_records for r in spark.table(f"{db}.corrupt").collect()}
+    expected = {r.source_file: r.corrupt_records for r in corrupt_records_per_file(lines).collect()}
+    assert report == expected and sum(report.values()) > 0
+    assert [r.job_status for r in spark.table(f"{db}.run_log").collect()] == ["SUCCESS"]
+    assert rows.count() > 0
