@@ -428,8 +428,18 @@ def batch_diff(spark: SparkSession, folder: str, run_ts: dt.datetime = DEFAULT_R
 
 
 def flatten_pages_to_extract(spark: SparkSession, folder: str) -> DataFrame:
-    """The stamped 20-column text extract of every page, one row per listing."""
-    return extract_rows(listing_pages(spark, folder), DEFAULT_RUN_TS)
+    """The stamped 20-column text extract of every page, one row per listing.
+
+    Runs the extract job into a fresh database: the extract is written as
+    headerless tab-separated files and the run is audited.  (The job module
+    builds on this one, hence the import here.)
+    """
+    from menuflow.plans.pipelines import extract_job
+    from menuflow.warehouse.audit import create_audit_table
+
+    db = new_database(spark, "extract")
+    create_audit_table(spark, f"{db}.run_log")
+    return extract_job(spark, listing_pages(spark, folder), scratch(spark, "extract"), f"{db}.run_log", DEFAULT_RUN_TS)
 
 
 def batch_stamp(spark: SparkSession, folder: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
