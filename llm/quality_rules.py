@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from llm.flat_text import SPACE, FlatText, blocks, mix, shingles
-from llm.stages import documents
+from llm.stages import documents, keep_rows
 
 SAMPLE_ROWS = 2000
 MIN_WORDS = 10
@@ -136,6 +136,24 @@ def order_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: i
 FIGURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, kept boolean, broken_rule string"
 
 
+def verdicts(texts: list[bytes], rules: tuple[Rule, ...], order: list[int]) -> tuple[np.ndarray, ...]:
+    """The figures of ``texts``, their verdicts, and the position of the rule that each breaks (or -1)."""
+    m = Measured(texts)
+    repeated = m.repeated_words()
+    failed = (m.n_words < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * m.n_words)
+    reason = np.full(m.n, -1)
+    rest, at, alive = m, np.arange(m.n), ~failed
+    for k in order:
+        if 2 * alive.sum() < rest.n:  # lay out the remaining texts alone
+            at = at[alive]
+            rest, alive = Measured([texts[i] for i in at]), np.ones(len(at), bool)
+        if rest.n:
+            broken = rules[k].broken(rest) & alive
+            reason[at[broken]] = k
+            alive &= ~broken
+    return m.n_words, m.count(~SPACE & ~_CONTINUED), m.count(_SYMBOL), m.lines()[1], repeated, failed, ~failed & (reason < 0), reason
+
+
 def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Figures and verdict for every row of ``docs`` (needs ``doc_id`` and ``text``).
 
@@ -148,29 +166,22 @@ def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in blocks(batch.column(1)):
-                m = Measured(texts)
-                repeated = m.repeated_words()
-                failed = (m.n_words < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * m.n_words)
-                reason = np.full(m.n, -1)
-                rest, at, alive = m, np.arange(m.n), ~failed
-                for k in order:
-                    if 2 * alive.sum() < rest.n:  # lay out the remaining texts alone
-                        at = at[alive]
-                        rest, alive = Measured([texts[i] for i in at]), np.ones(len(at), bool)
-                    if rest.n:
-                        broken = rules[k].broken(rest) & alive
-                        reason[at[broken]] = k
-                        alive &= ~broken
+                *figures, reason = verdicts(texts, rules, order)
                 names = [None if k < 0 else rules[k].name for k in reason]
-                figures = (m.n_words, m.count(~SPACE & ~_CONTINUED), m.count(_SYMBOL), m.lines()[1], repeated, failed, ~failed & (reason < 0))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, m.n), *map(pa.array, figures), pa.array(names, pa.string())],
+                    [batch.column(0).slice(first, len(texts)), *map(pa.array, figures), pa.array(names, pa.string())],
                     names=["doc_id", *(x.split()[0] for x in FIGURES.split(", "))],
                 )
 
     return docs.select("doc_id", "text").mapInArrow(measure, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {FIGURES}")
 
 
+def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """The rows of ``docs`` that ``judge`` keeps, in one pass over the texts."""
+    order = order_rules(docs, rules)
+    return keep_rows(docs, lambda batch: np.concatenate([verdicts(texts, rules, order)[6] for _, texts in blocks(batch.column(1))]))
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Quality figures and verdict of every document."""
     return judge(documents(spark, folder))

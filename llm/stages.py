@@ -1,10 +1,12 @@
-"""Helpers shared by the operators: written intermediate tables and column names."""
+"""Helpers shared by the operators: written intermediate tables, inputs and row filters."""
 
 from __future__ import annotations
 
 import os
-import uuid
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from menuflow.session import scratch
@@ -32,7 +34,13 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
-def unused(df: DataFrame, name: str) -> str:
-    """``name``, or a variant of it that no column of ``df`` has."""
-    taken = {c.lower() for c in df.columns}
-    return name if name.lower() not in taken else f"{name}_{uuid.uuid4().hex[:8]}"
+def keep_rows(docs: DataFrame, decide: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
+    """Rows of ``docs``, with all their columns, for which ``decide`` gives true; it gets ``doc_id`` and ``text``."""
+    at = [docs.columns.index("doc_id"), docs.columns.index("text")]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield batch.filter(pa.array(decide(batch.select(at))))
+
+    return docs.mapInArrow(run, docs.schema)
