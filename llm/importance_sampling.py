@@ -23,7 +23,7 @@ BUCKETS = 1 << 14
 #: At most this many labelled texts, chosen by a hash of their id, train the target model.
 LABELLED_ROWS = 20_000
 #: Quantile of the draws of held-out good texts that marks their low end.
-LOW_END = 0.001
+LOW_END = 0.01
 #: A document's mean log ratio counts as this many observations, so short and long texts compare.
 OBSERVATIONS = 200.0
 PRIOR_GRAMS = 30
