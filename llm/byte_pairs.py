@@ -29,7 +29,7 @@ _SPACES = r"\x09-\x0d\x20\x85\xa0  -     　"
 SPLIT = regex.compile(
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPACES}\p{{L}}\p{{N}}]+|[{_SPACES}]+(?![^{_SPACES}])|[{_SPACES}]+"
 )
-CHUNKS_AT_ONCE = 40_000
+CHUNKS_AT_ONCE = 15_000
 
 CONTRACT = """
 WITH RECURSIVE step AS (
@@ -76,10 +76,10 @@ class BytePairs:
             if token[:k] in ranks and token[k:] in ranks
         ]
         self.letters = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
         self.load("merges", l=[m[0] for m in merges], r=[m[1] for m in merges], rank=[m[2] for m in merges])
         self.load("vocabulary", id=list(ranks.values()), hex=[t.hex() for t in ranks])
-        self.encoder = ChunkEncoder(self.encode_chunks)
+        self.encoder = ChunkEncoder(self.encode_chunks, remembered=500_000)
 
     def load(self, table: str, **columns) -> None:
         rows = pa.table({k: pa.array(v, pa.string() if k == "hex" else pa.int32()) for k, v in columns.items()})
@@ -154,9 +154,9 @@ def decode(encoded: DataFrame, ranks: str) -> DataFrame:
             column = batch.column(1)
             ends = np.cumsum(np.diff(column.offsets.to_numpy())) if len(column) else []
             first = 0
-            while first < batch.num_rows:  # half a million ids at a time, or one text
+            while first < batch.num_rows:  # 200,000 ids at a time, or one text
                 held = ends[first - 1] if first else 0
-                last = max(first + 1, int(np.searchsorted(ends, held + 500_000, "right")))
+                last = max(first + 1, int(np.searchsorted(ends, held + 200_000, "right")))
                 part = batch.slice(first, last - first)
                 texts = [np.zeros(0, np.int32) if not x.is_valid else x.values.to_numpy() for x in part.column(1)]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(model.decode(texts), pa.binary())], names=["doc_id", "ids", "decoded"])
