@@ -32,7 +32,7 @@ PERCENT = 80
 WORDS = 5
 GROUP_SIZE = 64
 #: Most frequent shingles that are ranked last; this only saves comparisons, whatever it holds.
-FREQUENT = 200_000
+FREQUENT = 500_000
 
 
 def shingle_sets(texts: list[bytes]) -> list[np.ndarray]:
@@ -65,7 +65,7 @@ def frequent_shingles(docs: DataFrame, most: int = FREQUENT) -> np.ndarray:
         for batch in batches:
             sets = [s for _, texts in blocks(batch.column(0)) for s in shingle_sets(texts)]
             found, times = np.unique(np.concatenate([*sets, np.zeros(0, np.uint64)]), return_counts=True)
-            often = times >= max(4, len(sets) // 1000)
+            often = times >= 2
             yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(times[often])], names=["shingle", "n"])
 
     top = (
@@ -88,7 +88,7 @@ def signatures(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
                     n = len(found)
                     sizes.append(n)
                     keys.append(int(np.sum(mix(found), dtype=np.uint64).view(np.int64)))
-                    last = np.isin(found, often, assume_unique=True)
+                    last = often[np.minimum(np.searchsorted(often, found), len(often) - 1)] == found if len(often) else found != found
                     rare.append(np.concatenate((found[~last], found[last]))[: n - -(-percent * n // 100) + 1 if n else 0].view(np.int64))
                 ends = np.concatenate(([0], np.cumsum([len(x) for x in rare]))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
@@ -183,21 +183,33 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     )
     sizes = family.groupBy("head").agg(F.ceil(F.count("*") / GROUP_SIZE).cast("int").alias("parts"))
     group_of = lambda doc: F.xxhash64("head", F.pmod(F.xxhash64(doc), F.col("parts")))
-    dealt = family.join(sizes, "head").select("doc_id", group_of("doc_id").alias("group"), group_of("head").alias("home"))
+    dealt = (
+        family.join(sizes, "head").join(classes.select(F.col("first").alias("doc_id"), F.col("n_shingles").alias("n")), "doc_id")
+        .select("doc_id", "n", group_of("doc_id").alias("group"), group_of("head").alias("home"))
+    )
     members = settle(dealt.join(docs.select("doc_id", "text"), "doc_id"), "group-members")
     near = settle(open_groups(members.where("group <> home").select("doc_id", F.col("home").alias("group")), members, percent, "left"), "links")
 
     linked = settle(connected_components(near, "doc_id", "hub"), "linked")
     component = F.coalesce("component", "doc_id")
-    known = members.select("doc_id", "group", "home").join(linked, "doc_id", "left").select("doc_id", "group", "home", component.alias("own"))
+    known = members.join(linked, "doc_id", "left").select("doc_id", "n", "group", "home", component.alias("own"))
     heads = known.select(F.col("doc_id").alias("head"), F.col("own").alias("head_own"))
     spread = hits.join(known, "doc_id").join(heads, "head", "left")
-    apart = spread.where("head_own IS NULL OR own <> head_own").select("shingle", "doc_id", "group", "home", "own")
-    matrix = spread.groupBy("shingle", "group").agg(F.min("own").alias("low"), F.max("own").alias("high"))
+    apart = spread.where("head_own IS NULL OR own <> head_own").select("shingle", "doc_id", "n", "group", "home", "own")
+    matrix = spread.groupBy("shingle", "group").agg(
+        F.min("own").alias("low"), F.max("own").alias("high"), F.min("n").alias("least"), F.max("n").alias("most")
+    )
+    # Similar sets are of similar size, and the shared part can't hide outside their rarest shingles.  Each of two
+    # documents sees those lists in which it is apart from the head, so one of them sees half of what they share.
+    together = percent / (100 + percent)
+    missing = lambda size: together * (F.col("n") + F.col(size)) - percent / 100 * F.greatest("n", size)
     visits = (
         apart.join(matrix.withColumnRenamed("group", "other"), "shingle")
         .where("other <> group AND other <> home AND (low <> own OR high <> own)")
-        .select("doc_id", F.col("other").alias("group")).distinct()
+        .where((100 * F.col("most") >= percent * F.col("n")) & (100 * F.col("n") >= percent * F.col("least")))
+        .groupBy("doc_id", "n", "other").agg(F.count("*").alias("common"), F.min("least").alias("least"), F.max("most").alias("most"))
+        .where(2 * F.col("common") >= F.least(missing("least"), missing("most")))
+        .select("doc_id", F.col("other").alias("group"))
     )
     links = near.unionAll(open_groups(settle(visits, "visits"), members, percent))
     found = connected_components(links, "doc_id", "hub")
