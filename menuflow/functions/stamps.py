@@ -8,10 +8,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A well-formed batch stamp: 8 digits, underscore, 6 digits.
-STAMP_TEXT = r"^[0-9]{8}_[0-9]{6}$"
+STAMP_TEXT = r"^[0-9]{8}_[0-9]{6}\z"
 # Audit times: yyyy-MM-dd HH:mm:ss, local, no zone.
-RUN_TIME_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
-JOB_ID_TEXT = r"^([0-9]{4}):([0-9]{2}):([0-9]{2}):([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+RUN_TIME_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-5][0-9])\z"
+JOB_ID_TEXT = r"^([0-9]{4}):([0-9]{2}):([0-9]{2}):([0-9]{2}):([0-9]{2}):([0-5][0-9])\z"
 
 
 def base_name(path: Column) -> Column:
@@ -34,7 +34,9 @@ def is_valid_stamp(stamp: Column) -> Column:
         F.substring(stamp, 12, 2).try_cast("int"),
         F.substring(stamp, 14, 2).try_cast("int"),
     )
-    return F.coalesce(stamp.rlike(STAMP_TEXT) & parsed.isNotNull(), F.lit(False))
+    # Making a timestamp carries second 60 over to the next minute.
+    real = parsed.isNotNull() & (F.substring(stamp, 14, 2) < "60")
+    return F.coalesce(stamp.rlike(STAMP_TEXT) & real, F.lit(False))
 
 
 def _parse_fields(text: Column, pattern: str) -> Column:

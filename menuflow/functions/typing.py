@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from menuflow.layout import LISTING_FIELDS
 
 # Optional sign, digits, optional fraction; group 1 is the integer part.
-NUMERIC_TEXT = r"^([+-]?[0-9]+)(\.[0-9]*)?$"
+NUMERIC_TEXT = r"^([+-]?[0-9]+)(\.[0-9]*)?\z"
 
 
 def to_integral(text: Column, type_name: str) -> Column:

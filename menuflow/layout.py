@@ -35,9 +35,7 @@ LISTING_FIELDS: list[tuple[str, tuple[str, ...], str]] = [
 ]
 
 LISTING_COLUMNS: list[str] = [name for name, _, _ in LISTING_FIELDS]
-LISTING_TYPES: dict[str, str] = {name: typ for name, _, typ in LISTING_FIELDS}
 NUMERIC_COLUMNS: list[str] = [n for n, _, t in LISTING_FIELDS if t != "string"]
-TEXT_COLUMNS: list[str] = [n for n, _, t in LISTING_FIELDS if t == "string"]
 
 # Batch stamp partition column of the published listings table.
 PARTITION_COLUMN = "filedate"

@@ -71,8 +71,12 @@ class Warehouse:
     def rejected(self) -> str:
         return f"{self.db}.rejected_files"
 
+    @property
+    def stamp_files(self) -> str:
+        return f"{self.db}.stamp_files"
+
     def all_tables(self) -> list[str]:
-        return [self.listings, self.raw, self.countries, self.audit, self.rejected]
+        return [self.listings, self.raw, self.countries, self.audit, self.rejected, self.stamp_files]
 
 
 def ensure_tables(spark: SparkSession, wh: Warehouse) -> None:
@@ -84,10 +88,11 @@ def ensure_tables(spark: SparkSession, wh: Warehouse) -> None:
     create_table(
         spark, wh.listings, listing_schema(typed=True, extra=[(PARTITION_COLUMN, "string")]), partition_by=[PARTITION_COLUMN]
     )
-    create_table(spark, wh.rejected, _rejected_schema())
+    create_table(spark, wh.rejected, _file_stamp_schema())
+    create_table(spark, wh.stamp_files, _file_stamp_schema())
 
 
-def _rejected_schema() -> T.StructType:
+def _file_stamp_schema() -> T.StructType:
     return T.StructType(
         [T.StructField("source_file", T.StringType()), T.StructField(PARTITION_COLUMN, T.StringType())]
     )
@@ -150,11 +155,30 @@ def refresh_countries(spark: SparkSession, table: str, csv_path: str) -> None:
     overwrite(read_header_csv(spark, csv_path), table)
 
 
+def claim_stamps(batch: DataFrame, wh: Warehouse) -> DataFrame:
+    """The batch's files and stamps that are new to the warehouse.
+
+    Raises ValueError if a stamp already holds rows of a file that the batch
+    lacks, since replacing its partition would lose them.  A replay claims
+    nothing new.
+    """
+    known = batch.sparkSession.table(wh.stamp_files)
+    own = batch.select("source_file", PARTITION_COLUMN).distinct()
+    lost = known.join(own.select(PARTITION_COLUMN).distinct(), PARTITION_COLUMN, "left_semi").join(
+        own, ["source_file", PARTITION_COLUMN], "left_anti"
+    )
+    first = lost.limit(1).collect()
+    if first:
+        raise ValueError(f"stamp {first[0][PARTITION_COLUMN]} belongs to {first[0].source_file}; load the batch under other stamps")
+    return own.join(known, ["source_file", PARTITION_COLUMN], "left_anti")
+
+
 def publish(batch: DataFrame, wh: Warehouse, materialize: bool = True) -> DataFrame:
     """Append raw rows and replace the batch's partitions; return the rejected files.
 
     Rows whose stamp is not 8 digits, underscore, 6 digits are rejected, so a
-    file loaded twice under a ``_copy_1`` name publishes nothing.  The batch
+    file loaded twice under a ``_copy_1`` name loads nothing.  A stamp that
+    belongs to other files is refused before anything is written.  The batch
     feeds three writes, so unless it is already materialized it is first
     checkpointed to the shared folder and computed once.
     """
@@ -162,7 +186,8 @@ def publish(batch: DataFrame, wh: Warehouse, materialize: bool = True) -> DataFr
         ensure_checkpoint_dir(batch.sparkSession)
         batch = batch.checkpoint()
     well_formed = F.coalesce(F.col(PARTITION_COLUMN).rlike(STAMP_TEXT), F.lit(False))
-    append(batch.select(*LISTING_COLUMNS, "source_file"), wh.raw)
+    append(claim_stamps(batch.where(well_formed), wh), wh.stamp_files)
+    append(batch.where(well_formed).select(*LISTING_COLUMNS, "source_file"), wh.raw)
     overwrite_partitions(batch.where(well_formed).select(*LISTING_COLUMNS, PARTITION_COLUMN), wh.listings)
     rejected = batch.where(~well_formed).select("source_file", PARTITION_COLUMN).distinct()
     append(rejected, wh.rejected)

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from menuflow.session import scratch
@@ -70,11 +71,13 @@ def overwrite_partitions(df: DataFrame, table: str) -> None:
 
     ``insertInto`` ignores the writer option, so the session setting is
     switched to dynamic for the write and restored afterwards.  An empty
-    ``df`` touches no partition.
+    ``df`` touches no partition.  Rows are gathered by partition first, so
+    each gets a few files of even size whatever the number of tasks.
     """
     spark = df.sparkSession
+    columns = table_columns(spark, table)
     with _conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-        df.select(*table_columns(spark, table)).write.insertInto(table, overwrite=True)
+        df.select(*columns).hint("rebalance", F.col(columns[-1])).write.insertInto(table, overwrite=True)
 
 
 def set_location(spark: SparkSession, table: str, location: str) -> None:

@@ -58,6 +58,23 @@ def test_malformed_stamp_is_rejected(spark, wh):
     rejected = P.publish(_rows(spark, [(1, 1, good), (2, 2, bad)]), wh)
     assert [r.filedate for r in rejected.collect()] == [bad]
     assert _contents(spark, wh.listings) == Counter({(1, 1, good): 1})
+    assert [r.res_id for r in spark.table(wh.raw).collect()] == [1]
+
+
+def test_stamp_of_another_file_is_refused(spark, wh):
+    stamp = "20240101_000000"
+    P.publish(_rows(spark, [(1, 1, stamp)]), wh)
+    other = _rows(spark, [(2, 2, stamp)]).withColumn("source_file", F.lit("other.csv"))
+    with pytest.raises(ValueError, match="belongs to"):
+        P.publish(other, wh)
+    assert _contents(spark, wh.listings) == Counter({(1, 1, stamp): 1})
+    assert spark.table(wh.raw).count() == 1
+
+
+def test_partition_gets_few_files(spark, wh):
+    stamps = [f"20240101_00000{k}" for k in range(5)]
+    P.publish(_rows(spark, [(k, k, stamps[k % 5]) for k in range(200)]).repartition(8), wh)
+    assert len(spark.table(wh.listings).inputFiles()) == 5
 
 
 def test_failed_load_is_audited_and_raised(spark, wh):
