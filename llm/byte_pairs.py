@@ -166,10 +166,28 @@ def decode(encoded: DataFrame, ranks: str) -> DataFrame:
     return encoded.select("doc_id", "ids").mapInArrow(run, f"doc_id {kind}, ids array<int>, decoded binary")
 
 
+def encode_and_decode(docs: DataFrame, ranks: str) -> DataFrame:
+    """``doc_id``, ``ids`` and ``decoded`` as from ``encode`` and ``decode``, in one Python worker per task."""
+    shipped = docs.sparkSession.sparkContext.broadcast(ranks)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = byte_pairs(shipped.value)
+        for batch in batches:
+            for first, texts in blocks(batch.column(1), 1 << 20):
+                found = [ids.astype(np.int32) for ids in model.encoder(texts)]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(first, len(texts)), pa.array(found, pa.list_(pa.int32())), pa.array(model.decode(found), pa.binary())],
+                    names=["doc_id", "ids", "decoded"],
+                )
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, ids array<int>, decoded binary")
+
+
 def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded and decoded again, with digests of its ids and of the decoded bytes."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    return decode(encode(documents(spark, folder), ranks), ranks).select(
+    return encode_and_decode(documents(spark, folder), ranks).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", " ").cast("binary"), 256).alias("ids_sha256"),

@@ -69,6 +69,7 @@ def test_byte_pairs_match_library(corpus, texts):
     encoded = byte_pairs.encode(corpus, ranks)
     got = {r.doc_id: r for r in byte_pairs.decode(encoded, ranks).collect()}
     assert got.keys() == texts.keys()
+    assert {r.doc_id: r for r in byte_pairs.encode_and_decode(corpus, ranks).collect()} == got
     for doc_id, text in texts.items():
         assert got[doc_id].ids == library.encode_ordinary(text), text[:80]
         assert bytes(got[doc_id].decoded) == text.encode()
