@@ -7,10 +7,12 @@ is a value out of the column's range.  The rating column keeps the fraction.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from menuflow.layout import LISTING_FIELDS
+from menuflow.layout import LISTING_COLUMNS, LISTING_FIELDS
 
 # Optional sign, digits, optional fraction; group 1 is the integer part.
 NUMERIC_TEXT = r"^([+-]?[0-9]+)(\.[0-9]*)?\z"
@@ -35,6 +37,6 @@ def to_table_type(text: Column, type_name: str) -> Column:
     return to_integral(text, type_name)
 
 
-def conform_columns(prefix: str = "") -> list[Column]:
-    """The 20 listing columns typed, from text columns of the same names."""
-    return [to_table_type(F.col(prefix + n), t).alias(n) for n, _, t in LISTING_FIELDS]
+def conform_columns(prefix: str = "", columns: Sequence[str] = LISTING_COLUMNS) -> list[Column]:
+    """The listing columns typed (all 20, or those in ``columns``), from text columns of the same names."""
+    return [to_table_type(F.col(prefix + n), t).alias(n) for n, _, t in LISTING_FIELDS if n in columns]

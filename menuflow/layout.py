@@ -7,6 +7,8 @@ their fields to table columns by this position, so the order matters.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import types as T
 
 # The 20 listing leaves in flat order: table column, path under
@@ -58,6 +60,19 @@ def listing_schema(typed: bool = True, extra: list[tuple[str, str]] = ()) -> T.S
     return T.StructType(fields)
 
 
+def listing_record(columns: Sequence[str]) -> T.StructType:
+    """One nested listing as the feed delivers it, with the leaves of ``columns`` only."""
+    record, parents = T.StructType(), {}
+    for name, path, _ in LISTING_FIELDS:
+        if name in columns and len(path) == 1:
+            record.add(path[0], T.StringType())
+        elif name in columns:
+            parents.setdefault(path[0], T.StructType()).add(path[1], T.StringType())
+    for parent, leaves in parents.items():
+        record.add(parent, leaves)
+    return record
+
+
 COUNTRY_SCHEMA = T.StructType(
     [T.StructField("country_code", T.IntegerType(), True), T.StructField("country", T.StringType(), True)]
 )

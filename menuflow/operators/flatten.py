@@ -38,29 +38,33 @@ def _walk(value: Column, path: Sequence[str]) -> Column:
     return value
 
 
-def listing_text_columns(element: str = "element") -> list[Column]:
-    """The 20 leaves of ``element.restaurant`` as text, in flat order."""
+def listing_text_columns(element: str = "element", columns: Sequence[str] = LISTING_COLUMNS) -> list[Column]:
+    """The leaves of ``element.restaurant`` as text, in flat order: all 20, or those in ``columns``."""
     base = F.col(element).getField("restaurant")
-    return [_walk(base, path).alias(name) for name, path, _ in LISTING_FIELDS]
+    return [_walk(base, path).alias(name) for name, path, _ in LISTING_FIELDS if name in columns]
 
 
-def flatten_pages(pages: DataFrame, keep: Sequence[str] = ("page_id", "source_file")) -> DataFrame:
-    """Flat listing text: ``keep`` columns, ``position`` and the 20 leaves, one row per element."""
+def flatten_pages(
+    pages: DataFrame, keep: Sequence[str] = ("page_id", "source_file"), columns: Sequence[str] = LISTING_COLUMNS
+) -> DataFrame:
+    """Flat listing text: ``keep`` columns, ``position`` and the leaves in ``columns``, one row per element."""
     exploded = explode_listings(pages, keep=keep)
-    return exploded.select(*keep, "position", *listing_text_columns())
+    return exploded.select(*keep, "position", *listing_text_columns(columns=columns))
 
 
-def conform(flat: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Coerce the 20 text columns to the table types, keeping ``keep`` columns first.
+def conform(flat: DataFrame, keep: Sequence[str] = (), columns: Sequence[str] = LISTING_COLUMNS) -> DataFrame:
+    """Coerce the text columns in ``columns`` to the table types, keeping ``keep`` columns first.
 
     Columns not in ``keep`` and not listing columns are dropped.
     """
-    return flat.select(*keep, *conform_columns())
+    return flat.select(*keep, *conform_columns(columns=columns))
 
 
-def typed_listings(pages: DataFrame, keep: Sequence[str] = ("page_id", "source_file")) -> DataFrame:
-    """Flatten and type in one pass: ``keep``, ``position`` and 20 typed columns."""
-    return conform(flatten_pages(pages, keep=keep), keep=[*keep, "position"])
+def typed_listings(
+    pages: DataFrame, keep: Sequence[str] = ("page_id", "source_file"), columns: Sequence[str] = LISTING_COLUMNS
+) -> DataFrame:
+    """Flatten and type in one pass: ``keep``, ``position`` and the typed ``columns``."""
+    return conform(flatten_pages(pages, keep=keep, columns=columns), keep=[*keep, "position"], columns=columns)
 
 
 def all_null_listing(prefix: str = "") -> Column:

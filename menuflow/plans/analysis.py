@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from menuflow.functions.text import city_key, collapsed_key, cuisine_list
 from menuflow.operators.components import connected_components
 from menuflow.operators.ordinals import running_max, running_sum, value_ordinals
-from menuflow.plans.listings import current_listings, observed_listings, with_city_key
+from menuflow.plans.listings import current_restaurants, observed_listings, with_city_key
 from menuflow.session import ensure_checkpoint_dir
 from menuflow.sources.tables import listing_pages
 
@@ -31,7 +31,7 @@ def approx_distinct_restaurants_per_city(spark: SparkSession, folder: str) -> Da
 
 def approx_cost_quantiles_by_city(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated median and 90th percentile of cost for two per city, current restaurants."""
-    current = with_city_key(current_listings(listing_pages(spark, folder)))
+    current = with_city_key(current_restaurants(spark, folder, "city", "average_cost_for_two"))
     priced = current.where(F.col("average_cost_for_two").isNotNull())
     q = F.percentile_approx("average_cost_for_two", [0.5, 0.9], QUANTILE_ACCURACY)
     return priced.groupBy("city_key").agg(q.alias("_q")).select(
@@ -47,7 +47,7 @@ def review_draw(res_id: Column, fraction: float = SAMPLE_FRACTION, seed: int = S
 
 def sample_listings_for_review(spark: SparkSession, folder: str) -> DataFrame:
     """A reproducible one-percent sample of current restaurants in every city."""
-    current = with_city_key(current_listings(listing_pages(spark, folder)))
+    current = with_city_key(current_restaurants(spark, folder, "city"))
     return current.where(review_draw(F.col("res_id"))).select("res_id", "city_key")
 
 
@@ -64,7 +64,7 @@ def duplicate_restaurant_clusters(spark: SparkSession, folder: str) -> DataFrame
     one edge per restaurant instead of one per pair; clusters are the
     connected components of that graph.
     """
-    current = current_listings(listing_pages(spark, folder))
+    current = current_restaurants(spark, folder, "name", "address", "longitude", "latitude")
     keyed = current.select(
         "res_id",
         collapsed_key(F.col("name")).alias("name_key"),
@@ -137,7 +137,7 @@ def rating_band_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
     Restaurants with ids divisible by 5 are held out.
     """
-    labelled = _labelled(current_listings(listing_pages(spark, folder)))
+    labelled = _labelled(current_restaurants(spark, folder, "aggregate_rating", "rating_text"))
     held_out = F.col("res_id") % 5 == 0
     model = rating_band_model(labelled.where(~held_out))
     test = labelled.where(held_out).select("res_id", "aggregate_rating")
@@ -197,7 +197,7 @@ def predict_cost(model: dict[str, DataFrame], rows: DataFrame, min_city_rows: in
 def cost_estimate_model(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted cost for two of current restaurants lacking it, from price range, currency,
     city and cuisines, learned from the restaurants that have it."""
-    current = current_listings(listing_pages(spark, folder)).withColumn("city_key", city_key(F.col("city")))
+    current = current_restaurants(spark, folder, "currency", "price_range", "city", "cuisines", "average_cost_for_two").withColumn("city_key", city_key(F.col("city")))
     priced = current.where(F.col("average_cost_for_two").isNotNull())
     missing = current.where(F.col("average_cost_for_two").isNull())
     return predict_cost(cost_model(priced), missing)
@@ -266,9 +266,8 @@ def stale_restaurants(spark: SparkSession, folder: str, days: int = STALE_AFTER_
     The newest fetch over all pages is a one-row aggregate, cross-joined to
     the per-city counts.
     """
-    pages = listing_pages(spark, folder)
-    newest = pages.agg(F.max("fetched_at").alias("newest"))
-    current = with_city_key(current_listings(pages))
+    newest = listing_pages(spark, folder).agg(F.max("fetched_at").alias("newest"))
+    current = with_city_key(current_restaurants(spark, folder, "city"))
     cutoff_us = F.unix_micros(F.col("newest")) - F.lit(days * 86_400_000_000)
     flagged = current.crossJoin(F.broadcast(newest)).withColumn("_stale", F.unix_micros("fetched_at") < cutoff_us)
     return flagged.groupBy("city_key").agg(
@@ -281,7 +280,7 @@ def stale_restaurants(spark: SparkSession, folder: str, days: int = STALE_AFTER_
 def rating_text_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     """Current restaurants whose rating text differs from the band most rated restaurants
     with the same rating carry (ties to the smallest text)."""
-    labelled = _labelled(current_listings(listing_pages(spark, folder)))
+    labelled = _labelled(current_restaurants(spark, folder, "aggregate_rating", "rating_text"))
     model = rating_band_model(labelled)
     return (
         labelled.join(model, "aggregate_rating")

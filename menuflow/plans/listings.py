@@ -8,6 +8,7 @@ blocks are exposed too, so jobs can run them on any pages DataFrame.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -57,14 +58,16 @@ def observed_listings(pages: DataFrame) -> DataFrame:
     return typed_listings(pages, keep=("page_id", "source_file", "fetched_at"))
 
 
-def current_listings(pages: DataFrame) -> DataFrame:
-    """One row per res_id: its most recently fetched listing, with ``fetched_at``."""
-    return latest_by_key(
-        observed_listings(pages),
-        "res_id",
-        newest_listing_order(),
-        columns=[*LISTING_COLUMNS, "fetched_at"],
-    )
+def current_listings(pages: DataFrame, columns: Sequence[str] = LISTING_COLUMNS) -> DataFrame:
+    """One row per res_id: ``columns`` of its most recently fetched listing, with ``fetched_at``."""
+    wanted = [c for c in LISTING_COLUMNS if c == "res_id" or c in columns]
+    rows = typed_listings(pages, keep=("page_id", "fetched_at"), columns=wanted)
+    return latest_by_key(rows, "res_id", newest_listing_order(), columns=[*wanted, "fetched_at"])
+
+
+def current_restaurants(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """Current listings with ``res_id`` and ``columns`` only; no other leaf is read or shuffled."""
+    return current_listings(listing_pages(spark, folder, ["res_id", *columns]), columns)
 
 
 def country_names(countries: DataFrame) -> DataFrame:
@@ -120,14 +123,14 @@ def latest_listing_per_restaurant(spark: SparkSession, folder: str) -> DataFrame
 
 def listings_with_country(spark: SparkSession, folder: str) -> DataFrame:
     """Current restaurants with the lookup's country name; unknown codes keep a NULL name."""
-    current = current_listings(listing_pages(spark, folder))
+    current = current_restaurants(spark, folder, "country_id")
     names = country_names(country_codes(spark, folder))
     return current.join(names, "country_id", "left").select("res_id", "country_id", "country")
 
 
 def country_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per country: restaurants, rated ones, average rating and total votes."""
-    current = current_listings(listing_pages(spark, folder))
+    current = current_restaurants(spark, folder, "country_id", "aggregate_rating", "votes")
     per_country = current.groupBy("country_id").agg(
         F.count("*").alias("restaurants"),
         F.count(F.when(F.col("aggregate_rating") > 0, 1)).alias("rated"),
@@ -142,7 +145,7 @@ def country_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def city_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per normalised city: restaurants, average rating of rated ones, median cost."""
-    current = with_city_key(current_listings(listing_pages(spark, folder)))
+    current = with_city_key(current_restaurants(spark, folder, "city", "aggregate_rating", "average_cost_for_two"))
     return current.groupBy("city_key").agg(
         F.count("*").alias("restaurants"),
         _rated_mean(F.col("aggregate_rating")).alias("avg_rating"),
@@ -152,13 +155,13 @@ def city_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def cuisine_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Current restaurants per cuisine, each cuisine counted once per restaurant."""
-    current = current_listings(listing_pages(spark, folder))
+    current = current_restaurants(spark, folder, "cuisines")
     return restaurant_cuisines(current).groupBy("cuisine").agg(F.count("*").alias("restaurants"))
 
 
 def top_cuisines_per_city(spark: SparkSession, folder: str) -> DataFrame:
     """The five cuisines with most current restaurants in every city."""
-    current = with_city_key(current_listings(listing_pages(spark, folder)))
+    current = with_city_key(current_restaurants(spark, folder, "city", "cuisines"))
     counts = restaurant_cuisines(current).groupBy("city_key", "cuisine").agg(F.count("*").alias("restaurants"))
     ranked = top_k(counts, "city_key", [F.col("restaurants").desc(), F.col("cuisine").asc()], 5)
     return ranked.select("city_key", F.col("rank").cast("int"), "cuisine", "restaurants")
@@ -166,7 +169,7 @@ def top_cuisines_per_city(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_rated_per_city(spark: SparkSession, folder: str, min_votes: int = 50) -> DataFrame:
     """The ten best-rated current restaurants per city among those with enough votes."""
-    current = with_city_key(current_listings(listing_pages(spark, folder)))
+    current = with_city_key(current_restaurants(spark, folder, "city", "name", "aggregate_rating", "votes"))
     eligible = current.where((F.col("aggregate_rating") > 0) & (F.col("votes") >= min_votes))
     order = [F.col("aggregate_rating").desc(), F.col("votes").desc(), F.col("res_id").asc()]
     ranked = top_k(eligible, "city_key", order, 10)
@@ -175,13 +178,13 @@ def top_rated_per_city(spark: SparkSession, folder: str, min_votes: int = 50) ->
 
 def rating_text_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Current restaurants per country and rating text as written."""
-    current = current_listings(listing_pages(spark, folder))
+    current = current_restaurants(spark, folder, "country_id", "rating_text")
     return current.groupBy("country_id", "rating_text").agg(F.count("*").alias("restaurants"))
 
 
 def cost_by_price_range(spark: SparkSession, folder: str) -> DataFrame:
     """Cost for two per currency and price range."""
-    current = current_listings(listing_pages(spark, folder))
+    current = current_restaurants(spark, folder, "currency", "price_range", "average_cost_for_two")
     cost = F.col("average_cost_for_two")
     return current.groupBy("currency", "price_range").agg(
         F.count("*").alias("restaurants"),
@@ -233,7 +236,7 @@ def dedupe_flat_listings(spark: SparkSession, folder: str) -> DataFrame:
 
 def delivery_share_by_city(spark: SparkSession, folder: str) -> DataFrame:
     """Per city, the share of restaurants offering online delivery and table booking."""
-    current = with_city_key(current_listings(listing_pages(spark, folder)))
+    current = with_city_key(current_restaurants(spark, folder, "city", "has_online_delivery", "has_table_booking"))
 
     def share(flag: str) -> Column:
         known = F.col(flag).isin(0, 1)
@@ -248,7 +251,7 @@ def delivery_share_by_city(spark: SparkSession, folder: str) -> DataFrame:
 
 def chain_restaurants(spark: SparkSession, folder: str, min_restaurants: int = 5) -> DataFrame:
     """Names shared by at least five current restaurants, with their spread over cities."""
-    current = current_listings(listing_pages(spark, folder)).select(
+    current = current_restaurants(spark, folder, "name", "city", "aggregate_rating").select(
         collapsed_key(F.col("name")).alias("name_key"), city_key(F.col("city")).alias("city_key"), "aggregate_rating"
     )
     chains = current.where(F.col("name_key").isNotNull()).groupBy("name_key").agg(
@@ -261,7 +264,7 @@ def chain_restaurants(spark: SparkSession, folder: str, min_restaurants: int = 5
 
 def locality_rankings(spark: SparkSession, folder: str) -> DataFrame:
     """The three localities with most current restaurants in every city."""
-    current = with_city_key(current_listings(listing_pages(spark, folder)))
+    current = with_city_key(current_restaurants(spark, folder, "city", "locality"))
     located = current.withColumn("locality", strip_outer(F.col("locality"))).where(
         F.col("locality").isNotNull() & (F.col("locality") != "")
     )
@@ -272,7 +275,7 @@ def locality_rankings(spark: SparkSession, folder: str) -> DataFrame:
 
 def geo_grid_density(spark: SparkSession, folder: str) -> DataFrame:
     """Current restaurants per one-degree cell, plausible coordinates only."""
-    current = current_listings(listing_pages(spark, folder))
+    current = current_restaurants(spark, folder, "longitude", "latitude")
     usable = current.where(is_plausible_coordinate(F.col("longitude"), F.col("latitude")))
     cells = usable.select(
         F.floor(decimal_value(F.col("latitude"))).cast("int").alias("lat_cell"),
@@ -283,7 +286,7 @@ def geo_grid_density(spark: SparkSession, folder: str) -> DataFrame:
 
 def votes_weighted_rating_by_cuisine(spark: SparkSession, folder: str) -> DataFrame:
     """Per cuisine, the vote-weighted average rating of its rated, voted restaurants."""
-    current = current_listings(listing_pages(spark, folder))
+    current = current_restaurants(spark, folder, "cuisines", "aggregate_rating", "votes")
     eligible = current.where((F.col("aggregate_rating") > 0) & (F.col("votes") > 0))
     return restaurant_cuisines(eligible).groupBy("cuisine").agg(
         F.count("*").alias("restaurants"),

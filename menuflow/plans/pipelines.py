@@ -37,7 +37,7 @@ from menuflow.layout import (
 )
 from menuflow.plans.inbox import corrupt_records_per_file, text_listings
 from menuflow.plans.listings import DEFAULT_RUN_TS, extract_rows
-from menuflow.sources.delimited import hive_text_fields, read_header_csv, write_tsv
+from menuflow.sources.delimited import hive_text_fields, read_header_csv, read_tsv, write_tsv
 from menuflow.session import ensure_checkpoint_dir
 from menuflow.warehouse.audit import record_run
 from menuflow.warehouse.tables import append, create_table, drop_tables, overwrite, overwrite_partitions
@@ -121,8 +121,9 @@ def extract_job(
 ) -> DataFrame:
     """Write the stamped extract of ``pages`` to ``output`` and record the run.
 
-    The extract is written as headerless tab-separated files, replacing the
-    previous extract.  Returns the extract rows (20 text columns,
+    The extract is written as headerless tab-separated files, one folder per
+    stamp, replacing the previous extract; ``read_extract`` reads it for
+    loading.  Returns the extract rows (20 text columns,
     ``source_file``, ``filedate``); with ``materialize`` they are first
     checkpointed to the shared folder, so a following load reads them
     instead of flattening the pages again.
@@ -135,7 +136,7 @@ def extract_job(
         if materialize:
             ensure_checkpoint_dir(spark)
             written = written.checkpoint()
-        write_tsv(written, output)
+        write_tsv(written, output, partition_by=PARTITION_COLUMN)
         done["rows"] = written
 
     _audited(spark, audit_table, EXTRACT_STEP, command, work)
@@ -144,6 +145,12 @@ def extract_job(
 
 # --- load ----------------------------------------------------------------
 
+def read_extract(spark: SparkSession, path: str) -> DataFrame:
+    """The files that ``extract_job`` wrote to ``path``, typed as ``load_job`` takes them."""
+    schema = listing_schema(typed=False, extra=[("source_file", "string"), (PARTITION_COLUMN, "string")])
+    return typed_extract(read_tsv(spark, path, schema))
+
+
 def hive_text_listings(lines: DataFrame, file_col: str = "file_name") -> DataFrame:
     """Extract file lines read as Hive text and typed: 20 columns, ``source_file``, ``filedate``."""
     text = lines.select(*hive_text_fields(F.col("line")), F.col(file_col).alias("source_file"))
@@ -205,7 +212,8 @@ def load_job(
     """Refresh the lookup, append raw rows, publish partitions and record the run.
 
     ``batch`` holds typed listings with ``source_file`` and ``filedate``
-    (``hive_text_listings`` gives them from extract files).  Returns the
+    (``read_extract`` gives them from the extract job's files,
+    ``hive_text_listings`` from lines of unquoted ones).  Returns the
     published listings table.
     """
     ensure_tables(spark, wh)
@@ -240,6 +248,28 @@ def full_refresh(
     return load_job(spark, typed_extract(rows), country_csv, wh, materialize=False)
 
 
+def monthly_backfill(spark: SparkSession, pages: DataFrame, country_csv: str, wh: Warehouse, output: str) -> DataFrame:
+    """Rebuild the published listings from the whole inbox, one extract and one load per month.
+
+    A file belongs to the month in which its last page arrived (UTC).  The
+    pages are dealt into folders by month once, so each run reads its own
+    month only; months are few, so the loop over them is short.  Each load
+    reads the files its extract wrote.  Running a month again changes nothing.
+    """
+    ensure_tables(spark, wh)
+    arrived = F.date_from_unix_date(F.floor(F.unix_seconds(F.max("arrived_at")) / 86400).cast("int"))
+    months = pages.groupBy("source_file").agg(F.date_format(arrived, "yyyy-MM").alias("_month"))
+    by_month = f"{output}/pages"
+    pages.join(months, "source_file").write.partitionBy("_month").parquet(by_month)
+    dealt = spark.read.schema(T.StructType([*pages.schema.fields, T.StructField("_month", T.StringType())])).parquet(by_month)
+    for row in dealt.select("_month").distinct().orderBy("_month").collect():
+        run_ts = dt.datetime.strptime(row["_month"], "%Y-%m").replace(hour=9)
+        extract = f"{output}/extract-{row['_month']}"
+        extract_job(spark, dealt.where(F.col("_month") == row["_month"]), extract, wh.audit, run_ts)
+        load_job(spark, read_extract(spark, extract), country_csv, wh)
+    return spark.table(wh.listings)
+
+
 def read_partitions(spark: SparkSession, table: str, filedates: Sequence[str] | None = None) -> DataFrame:
     """Rows of the published table, optionally only the chosen batch-stamp partitions.
 

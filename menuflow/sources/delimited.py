@@ -21,6 +21,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from menuflow.layout import COUNTRY_SCHEMA, LISTING_COLUMNS
 from menuflow.operators.ordinals import running_sum
@@ -121,13 +122,15 @@ def quoted_records(lines: DataFrame, file_col: str = "file_name", order: Sequenc
     return texts.select(*quoted_fields(F.col("text")), "source_file")
 
 
-# Writer and reader options of the one quoted dialect used for export and import.
+# Writer and reader options of the one quoted dialect used for export and import.  NULL is an
+# empty field and empty text is "", so no value can be taken for a marker.
 QUOTED_TSV_OPTIONS = {
     "sep": "\t",
     "header": "false",
     "quote": '"',
     "escape": "\\",
-    "nullValue": NULL_MARKER,
+    "charToEscapeQuoteEscaping": "\\",
+    "nullValue": "",
     "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -136,22 +139,28 @@ QUOTED_TSV_OPTIONS = {
     "encoding": "UTF-8",
     "lineSep": "\n",
 }
+# What the reader gives for "" until it becomes empty text again; private-use characters.
+_EMPTY = "\ue000\ue001\ue000"
 
 
-def write_tsv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write headerless tab-separated files in the quoted dialect."""
-    df.write.mode(mode).options(**QUOTED_TSV_OPTIONS).csv(path)
+def write_tsv(df: DataFrame, path: str, mode: str = "overwrite", partition_by: str | None = None) -> None:
+    """Write headerless tab-separated files in the quoted dialect.
+
+    Mode ``append`` keeps the files already there.  With ``partition_by``,
+    each value of that column gets a folder with a few files.
+    """
+    folders = [partition_by] if partition_by else []
+    if folders:
+        df = df.hint("rebalance", F.col(partition_by))
+    df.write.mode(mode).partitionBy(*folders).options(**QUOTED_TSV_OPTIONS).csv(path)
 
 
 def read_tsv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read files written by ``write_tsv`` back with the same dialect."""
-    options = dict(QUOTED_TSV_OPTIONS)
-    options.pop("quoteAll")
-    options.pop("escapeQuotes")
-    options.pop("lineSep")
-    # On read, emptyValue replaces an empty field; the quoted "" is already empty.
-    options["emptyValue"] = ""
-    return spark.read.schema(schema).options(**options).option("multiLine", "true").csv(path)
+    """Read files written by ``write_tsv`` back with the same dialect; every text value comes back unchanged."""
+    options = QUOTED_TSV_OPTIONS | {"emptyValue": _EMPTY, "multiLine": "true"}
+    rows = spark.read.schema(schema).options(**options).csv(path)
+    texts = {f.name for f in schema.fields if f.dataType == T.StringType()}
+    return rows.select(*[F.when(F.col(c) == _EMPTY, "").otherwise(F.col(c)).alias(c) if c in texts else c for c in rows.columns])
 
 
 def read_header_csv(spark: SparkSession, path: str, schema=COUNTRY_SCHEMA) -> DataFrame:

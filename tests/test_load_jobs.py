@@ -157,3 +157,15 @@ def test_text_extract_reports_corrupt_records(spark, sf_small):
     assert report == expected and sum(report.values()) > 0
     assert [r.job_status for r in spark.table(f"{db}.run_log").collect()] == ["SUCCESS"]
     assert rows.count() > 0
+
+
+def test_load_reads_the_files_the_extract_wrote(spark, sf_tiny, wh):
+    out = scratch(spark, "extract-files")
+    pages = L.listing_pages(spark, sf_tiny)
+    rows = P.extract_job(spark, pages, out, wh.audit)
+    csv = scratch(spark, "countries")
+    spark.createDataFrame([(1, "India")], "country_code int, country string").write.option("header", "true").csv(csv)
+    published = P.load_job(spark, P.read_extract(spark, out), csv, wh)
+    want = P.typed_extract(rows).select(published.columns)
+    assert published.count() > 0
+    assert published.exceptAll(want).isEmpty() and want.exceptAll(published).isEmpty()

@@ -48,3 +48,10 @@ def test_no_python_evaluation(spark, sf_tiny, query):
 def test_scans_read_only_needed_columns(spark, sf_tiny):
     plan = _plan(listings.late_arrival_report(spark, sf_tiny))
     assert "ReadSchema: struct<page_id:bigint,fetched_at:timestamp,arrived_at:timestamp>" in plan
+
+
+def test_reports_read_and_shuffle_only_the_leaves_they_need(spark, sf_tiny):
+    plan = _plan(listings.cuisine_counts(spark, sf_tiny))
+    assert "restaurants:array<struct<restaurant:struct<cuisines:" in plan
+    for leaf in ("address", "locality", "votes"):
+        assert leaf not in plan
