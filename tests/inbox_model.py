@@ -6,6 +6,7 @@ import fnmatch
 import json
 import os
 import re
+from decimal import Decimal
 from collections import defaultdict
 
 import pandas as pd
@@ -29,9 +30,8 @@ def is_pretty(name: str) -> bool:
 
 
 def decode(text: str):
-    """Leading JSON value of ``text`` (trailing text ignored), or raise ValueError."""
-    value, _ = json.JSONDecoder().raw_decode(text.lstrip())
-    return value
+    """The one JSON value that ``text`` is, with decimals as written, or raise ValueError."""
+    return json.loads(text, parse_float=Decimal)
 
 
 def get(obj, key):
@@ -52,8 +52,8 @@ def as_text(v):
         return v
     if isinstance(v, bool):
         return "true" if v else "false"
-    if isinstance(v, (int, float)):
-        return repr(v)
+    if isinstance(v, (int, float, Decimal)):
+        return str(v)
     return json.dumps(v, separators=(",", ":"), ensure_ascii=False)
 
 
