@@ -1,11 +1,11 @@
 """Range coder for token ids whose predictions mix three context orders.
 
 Ids are cut into blocks that are coded on their own: every block starts with
-empty statistics, so it can be read without the others.  For each id, the ids
-that last followed the same two ids (order 2) and the same id (order 1)
-compete with the block's id frequencies (order 0); how far each is trusted
-follows from its hits so far.  Many blocks are coded in step with each other,
-one array operation for all of them.
+empty statistics, so it can be read without the others.  For each id, the id
+that last followed the same two ids (order 2) and the one that last followed
+the same id (order 1) compete with the block's id frequencies (order 0); how
+far each is trusted follows from its hits so far.  Many blocks are coded in
+step with each other, one array operation for all of them.
 
 A coded block is a header of three little-endian 32-bit integers (number of
 ids, number of words, CRC-32 of the ids), followed by its 32-bit words.
@@ -19,131 +19,118 @@ import numpy as np
 
 BLOCK_IDS = 4096
 BLOCKS_AT_ONCE = 1024
-SLOTS = 4096
-REBUILD = 64
+SLOTS = 2048  # remembered contexts of each order in a block
 MAX_ID = (1 << 16) - 1
 
 U = np.uint64
-_WORD, _SHARE = U(32), U(16)
-_LOW_WORD = U(2**32 - 1)
+WORD, LOW_WORD = U(32), U(2**32 - 1)
+# A span is shared out in 64 parts among the predictions. Ids that none foretold split theirs
+# evenly by their low byte (8 bits), then by the frequency of their high byte (12 bits).
+SOURCE_BITS, REST_BITS, CLASS_BITS = 6, 20, 12
+SPAN_BITS = U(SOURCE_BITS + REST_BITS)
 
 
 class Mixture:
     """Statistics of ``n`` blocks in step, updated alike while writing and reading."""
 
-    def __init__(self, n: int):
-        self.n = n
-        self.row = np.arange(n)
+    def __init__(self, n: int, reading: bool):
+        self.n, self.reading = n, reading
+        self.slot, self.kind, self.high = (np.arange(n) * size for size in (SLOTS, 16, 256))
         self.last = [np.zeros(n * SLOTS, np.uint16) for _ in range(2)]
-        self.hits = np.ones((n * 16, 3), np.int64)
-        self.hits[:, 2] = 4
-        self.recent = np.zeros((2, n), np.int64)
-        self.counts = np.ones((n, 256), np.int64)
+        self.hits = np.tile(np.array([1, 1, 4]), n * 16)
+        self.counts = np.ones(n * 256, np.int32)
+        self.recent = np.zeros(n, np.int64)
         self.one = self.two = np.zeros(n, np.int64)
         self.step = 0
 
-    def expect(self) -> None:
-        """Predicted ids of both orders, and the shares of 2**16 given to each and to the rest."""
-        if self.step % REBUILD == 0:
-            total = np.zeros((self.n, 257), np.int64)
-            np.cumsum(self.counts, axis=1, out=total[:, 1:])
-            self.shares = (total * (65536 - 256) // total[:, -1:] + np.arange(257)).astype(np.uint64)
-        base = self.row * SLOTS
-        self.at = base + (self.one * 40503 + self.two * 30011 >> 4) % SLOTS, base + self.one % SLOTS
-        self.guess = [table[at].astype(np.int64) for table, at in zip(self.last, self.at)]
-        self.state = self.row * 16 + self.recent[0] * 4 + self.recent[1]
-        seen = self.hits[self.state]
-        total = seen.sum(axis=1)
-        self.edge = [(65000 * seen[:, 0] // total + 1).astype(np.uint64), (65000 * (seen[:, 0] + seen[:, 1]) // total + 2).astype(np.uint64)]
-
-    def source(self, ids: np.ndarray) -> np.ndarray:
-        """Which prediction gives each id: order 2 (0), order 1 (1) or none (2)."""
-        return np.where(ids == self.guess[0], 0, np.where(ids == self.guess[1], 1, 2))
-
-    def source_share(self, source: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        low = np.where(source == 0, U(0), np.where(source == 1, self.edge[0], self.edge[1]))
-        high = np.where(source == 0, self.edge[0], np.where(source == 1, self.edge[1], U(65536)))
-        return low, high - low
-
-    def learn(self, ids: np.ndarray, source: np.ndarray) -> None:
-        self.hits[self.state, source] += 1
-        for k in range(2):
-            self.recent[k] = (self.recent[k] * 2 + (ids == self.guess[k])) & 3
-            self.last[k][self.at[k]] = ids
-        self.counts[self.row, ids >> 8] += 8
+    def share_out(self) -> None:
+        """Turn the hits and counts so far into shares; each keeps at least one part."""
+        hits = np.cumsum(self.hits.reshape(-1, 3), axis=1)
+        parts = (1 << SOURCE_BITS) - 3
+        self.edge = [(parts * hits[:, k] // hits[:, 2] + k + 1).astype(U) for k in range(2)]
+        total = np.zeros((self.n, 257), np.int64)
+        np.cumsum(self.counts.reshape(self.n, 256), axis=1, out=total[:, 1:])
+        total = total * ((1 << CLASS_BITS) - 256) // total[:, -1:] + np.arange(257)
+        share = np.diff(total, axis=1).ravel()
+        self.start, self.share = total[:, :-1].ravel().astype(U), share.astype(U)
+        if self.reading:
+            self.class_at = np.repeat(np.tile(np.arange(256, dtype=np.uint8), self.n), share)
+
+    def expect(self, span: np.ndarray) -> None:
+        """Predict the next ids and divide ``span`` among order 2, order 1 and the rest."""
+        if self.step % 256 == 0 or self.step & (self.step - 1) == 0:
+            self.share_out()
+        self.at = self.slot + ((self.one * 40503 + self.two * 30011 >> 4) & (SLOTS - 1)), self.slot + (self.one & (SLOTS - 1))
+        self.guess = [table[at] for table, at in zip(self.last, self.at)]
+        self.state = self.kind + self.recent
+        first, second = self.edge[0][self.state], self.edge[1][self.state]
+        unit = span >> SPAN_BITS
+        part = unit << U(REST_BITS)
+        self.first, self.second = part * first, part * second
+        self.unit = unit * (U(1 << SOURCE_BITS) - second)
+
+    def narrow(self, ids: np.ndarray, by_two: np.ndarray, by_one: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ids' own parts of the span start, and how long they are."""
+        kind = self.high + (ids >> 8)
+        start = self.second + self.unit * (((ids & 255) << CLASS_BITS).astype(U) + self.start[kind])
+        start = np.where(by_two, U(0), np.where(by_one, self.first, start))
+        length = np.where(by_two, self.first, np.where(by_one, self.second - self.first, self.unit * self.share[kind]))
+        return start, length
+
+    def learn(self, ids: np.ndarray, by_two: np.ndarray, by_one: np.ndarray) -> None:
+        self.hits[self.state * 3 + np.where(by_two, 0, 2 - by_one)] += 1
+        self.recent = (self.recent << 2 & 12) | by_two * 2 | (ids == self.guess[1])
+        for table, at in zip(self.last, self.at):
+            table[at] = ids
+        self.counts[self.high + (ids >> 8)] += 8
         self.two, self.one = self.one, ids
         self.step += 1
 
 
-def _full(rest: np.ndarray, low: np.ndarray, share: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The share where an id is spelled out, else the whole range."""
-    return np.where(rest, low, U(0)), np.where(rest, share, U(65536))
-
-
-def _settled(low: np.ndarray, span: np.ndarray) -> np.ndarray:
-    """Blocks whose next word is fixed; a span caught between two words is cut back to the first."""
-    fixed = (low ^ (low + span)) <= _LOW_WORD
-    tight = ~fixed & (span <= _LOW_WORD)
-    span[tight] = (~low[tight] + U(1)) & _LOW_WORD
-    return np.flatnonzero(fixed | tight)
-
-
 def write_blocks(ids: np.ndarray) -> bytes:
     """Code ``ids`` (each below 2**16) as consecutive blocks."""
     if len(ids) and int(ids.max()) > MAX_ID:
         raise ValueError(f"ids above {MAX_ID} can't be coded")
     out = []
     for k in range(0, len(ids), BLOCK_IDS * BLOCKS_AT_ONCE):
-        out += _write(ids[k : k + BLOCK_IDS * BLOCKS_AT_ONCE].astype(np.int64))
+        out += _write(ids[k : k + BLOCK_IDS * BLOCKS_AT_ONCE])
     return b"".join(out)
 
 
 def _write(ids: np.ndarray) -> list[bytes]:
-    n = -(-len(ids) // BLOCK_IDS)
-    steps = min(len(ids), BLOCK_IDS)
-    table = np.zeros((n, steps), np.int64)
-    table.ravel()[: len(ids)] = ids
-    model, low, span = Mixture(n), np.zeros(n, U), np.full(n, 2**64 - 1, U)
-    words, used = np.zeros((n, 2 * steps + 8), np.uint32), np.zeros(n, np.int64)
-
-    def put(start: np.ndarray, share: np.ndarray) -> None:
-        nonlocal low
-        unit = span >> _SHARE
-        low = low + unit * start
-        span[:] = unit * share
-        out = _settled(low, span)
-        words[out, used[out]] = low[out] >> _WORD
-        used[out] += 1
-        low[out] <<= _WORD
-        span[out] <<= _WORD
-
-    last = len(ids) - (n - 1) * BLOCK_IDS
-    length = np.full(n, steps)
-    length[-1] = last
-    ends = np.zeros(n, np.int64)
-    for step in range(steps):
-        if step == last and n > 1:
-            ends[-1] = used[-1] + 2
-            tail = words[-1].copy(), low[-1]
-        now = np.ascontiguousarray(table[:, step])
-        model.expect()
-        source = model.source(now)
-        put(*model.source_share(source))
-        rest, high = source == 2, now >> 8
-        start = model.shares[model.row, high]
-        put(*_full(rest, start, model.shares[model.row, high + 1] - start))
-        put(*_full(rest, (now & 255).astype(U) << U(8), np.full(n, 256, U)))
-        model.learn(now, source)
-    if ends[-1]:
-        words[-1], low[-1], used[-1] = tail[0], tail[1], ends[-1] - 2
+    n, steps = -(-len(ids) // BLOCK_IDS), min(len(ids), BLOCK_IDS)
+    table = np.zeros(n * steps, np.int64)  # a last block that is shorter is filled up with zeros
+    table[: len(ids)] = ids
+    table = np.ascontiguousarray(table.reshape(n, steps).T)
+    model, low, span, row = Mixture(n, reading=False), np.zeros(n, U), np.full(n, 2**64 - 1, U), np.arange(n)
+    words, used = np.zeros((steps + 2) * n, U), np.zeros(n, np.int64)
+    for now in table:
+        model.expect(span)
+        by_two = now == model.guess[0]
+        by_one = ~by_two & (now == model.guess[1])
+        start, span = model.narrow(now, by_two, by_one)
+        low = low + start
+        over = np.flatnonzero(low < start)
+        words[(used[over] - 1) * n + over] += U(1)
+        full = np.flatnonzero(span <= LOW_WORD)
+        words[used[full] * n + full] = low[full] >> WORD
+        used[full] += 1
+        low[full] <<= WORD
+        span[full] <<= WORD
+        model.learn(now, by_two, by_one)
     for _ in range(2):
-        words[model.row, used] = low >> _WORD
+        words[used * n + row] = low >> WORD
         used += 1
-        low = low << _WORD
+        low <<= WORD
+    words = words.reshape(-1, n)
+    while (over := words > LOW_WORD).any():
+        words &= LOW_WORD
+        words[:-1] += over[1:]
+    words = np.ascontiguousarray(words.T.astype("<u4"))
     coded = []
     for k in range(n):
-        part = ids[k * BLOCK_IDS : k * BLOCK_IDS + length[k]].astype("<u4").tobytes()
-        coded.append(np.array([length[k], used[k], zlib.crc32(part)], "<u4").tobytes() + words[k, : used[k]].astype("<u4").tobytes())
+        part = ids[k * BLOCK_IDS : (k + 1) * BLOCK_IDS].astype("<u4")
+        coded.append(np.array([len(part), used[k], zlib.crc32(part.tobytes())], "<u4").tobytes() + words[k, : used[k]].tobytes())
     return coded
 
 
@@ -159,45 +146,32 @@ def read_blocks(coded: bytes) -> np.ndarray:
 
 
 def _read(data: np.ndarray, heads: list[tuple[int, int, int, int]]) -> np.ndarray:
-    at, length, size, sums = (np.array(x, np.int64) for x in zip(*heads))
+    at, length, _, sums = (np.array(x, np.int64) for x in zip(*heads))
     n, steps, final = len(heads), int(length.max()), len(data) - 1
-    model, low, span = Mixture(n), np.zeros(n, U), np.full(n, 2**64 - 1, U)
-    code = (data[at].astype(U) << _WORD) | data[at + 1]
+    model, span = Mixture(n, reading=True), np.full(n, 2**64 - 1, U)
+    code = (data[at].astype(U) << WORD) | data[at + 1]
     at = at + 2
-
-    def want() -> np.ndarray:
-        return np.minimum((code - low) // np.maximum(span >> _SHARE, U(1)), U(65535))
-
-    def take(start: np.ndarray, share: np.ndarray) -> None:
-        nonlocal low
-        unit = span >> _SHARE
-        low = low + unit * start
-        span[:] = unit * share
-        out = _settled(low, span)
-        code[out] = (code[out] << _WORD) | data[np.minimum(at[out], final)]  # blocks that have ended read on unheeded
-        at[out] += 1
-        low[out] <<= _WORD
-        span[out] <<= _WORD
-
-    table = np.zeros((steps, n), np.int64)
+    block = np.arange(n) << CLASS_BITS
+    table = np.zeros((steps, n), np.uint16)
     for step in range(steps):
-        model.expect()
-        spot = want()
-        source = (spot >= model.edge[0]).astype(np.int64) + (spot >= model.edge[1])
-        take(*model.source_share(source))
-        rest, spot, high = source == 2, want(), np.zeros(n, np.int64)
-        for bit in (128, 64, 32, 16, 8, 4, 2, 1):
-            high += bit * (model.shares[model.row, high + bit] <= spot)
-        start = model.shares[model.row, high]
-        take(*_full(rest, start, model.shares[model.row, high + 1] - start))
-        small = want() >> U(8)
-        take(*_full(rest, small << U(8), np.full(n, 256, U)))
-        now = np.where(source == 0, model.guess[0], np.where(source == 1, model.guess[1], high << 8 | small.astype(np.int64)))
-        model.learn(now, source)
+        model.expect(span)
+        by_two = code < model.first
+        by_one = ~by_two & (code < model.second)
+        # Where a prediction holds, the place among the rest means nothing and is not used.
+        place = ((code - model.second) // model.unit).astype(np.int64) & ((1 << REST_BITS) - 1)
+        high = model.class_at[block + (place & ((1 << CLASS_BITS) - 1))].astype(np.int64)
+        now = np.where(by_two, model.guess[0], np.where(by_one, model.guess[1], high << 8 | place >> CLASS_BITS))
+        start, span = model.narrow(now, by_two, by_one)
+        code = code - start
+        full = np.flatnonzero(span <= LOW_WORD)
+        code[full] = (code[full] << WORD) | data[np.minimum(at[full], final)]  # damaged blocks may read on
+        at[full] += 1
+        span[full] <<= WORD
+        model.learn(now, by_two, by_one)
         table[step] = now
     parts = []
-    for k in range(n):
-        part = table[: length[k], k].astype("<u4")
+    for k, ids in enumerate(np.ascontiguousarray(table.T)):
+        part = ids[: length[k]].astype("<u4")
         if zlib.crc32(part.tobytes()) != sums[k]:
             raise ValueError(f"checksum of block {k} does not match")
         parts.append(part)
