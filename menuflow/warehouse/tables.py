@@ -62,7 +62,7 @@ def append(df: DataFrame, table: str) -> None:
 def overwrite(df: DataFrame, table: str) -> None:
     """Replace the whole table with ``df``."""
     spark = df.sparkSession
-    with _conf(spark, "spark.sql.sources.partitionOverwriteMode", "static"):
+    with session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "static"):
         df.select(*table_columns(spark, table)).write.insertInto(table, overwrite=True)
 
 
@@ -76,7 +76,7 @@ def overwrite_partitions(df: DataFrame, table: str) -> None:
     """
     spark = df.sparkSession
     columns = table_columns(spark, table)
-    with _conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+    with session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
         df.select(*columns).hint("rebalance", F.col(columns[-1])).write.insertInto(table, overwrite=True)
 
 
@@ -93,7 +93,7 @@ def drop_tables(spark: SparkSession, tables: Sequence[str]) -> None:
 
 
 @contextmanager
-def _conf(spark: SparkSession, key: str, value: str):
+def session_setting(spark: SparkSession, key: str, value: str):
     old = spark.conf.get(key, None)
     spark.conf.set(key, value)
     try:
