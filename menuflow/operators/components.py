@@ -48,9 +48,9 @@ def connected_components(edges: DataFrame, node: str, hub: str) -> DataFrame:
     """``node`` and ``component``: the smallest node reachable through shared hubs.
 
     Every node appearing in ``edges`` gets a row.  ``node`` must be an
-    orderable type (ids).  Hub aggregations are ordinary aggregates (combined
-    map-side), so a hub shared by a third of all nodes does not land in one
-    task.
+    orderable type (ids).  The smallest member of a hub is found with map-side
+    combining, but the join that hands it to the members is dealt by hub, so a
+    hub shared by a third of all nodes makes one task long.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
