@@ -1,101 +1,137 @@
 """Language-model scoring by cross-entropy difference.
 
 A target model, of good labelled texts, and a background model, of the whole
-corpus, are word bigram models over one vocabulary.  A document's score is the
-mean over its words of how many nats fewer the target model needs.
+corpus, are word bigram models.  A document's score is the mean over its words
+of how many nats fewer the target model needs.
+
+Every word and every word pair has a count of its own, under a 64-bit hash, so
+the models grow with the corpus.  Those that many documents share are counted
+into arrays that all tasks hold.  The others are grouped across the corpus, and
+each document gets back the counts of those it shares with other documents.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from llm.flat_text import FlatText, blocks, mix
+from llm.flat_text import BASE, FlatText, blocks, mix
 from llm.importance_sampling import good_examples
 from llm.stages import documents
 
-#: The most frequent words of the corpus; all others share one entry.
-VOCABULARY = 1 << 16
-#: Hashed table of word pairs.
-PAIRS = 1 << 18
+#: About this many documents show which entries (words and pairs) are common, and in how many of them a common one is.
+#: This only decides how an entry is counted, not its count.
+SAMPLE, SPREAD = 20_000, 3
+MOST_COMMON = 1 << 20
 PAIR_SHARE = 0.6
+#: The target model counts as many words more, spread as in the corpus.
+LEANING = 1000.0
 
 
-def word_ids(flat: FlatText, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Entry of every word (A-Z lower-cased; 0 for words outside the vocabulary) and its text."""
+def entries(flat: FlatText) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words (A-Z lower-cased), then of each word with the one before it; the text of each word; whether a word has one before it."""
     start, end = flat.words()
-    words = flat.span_hash(start, end)
-    at = np.minimum(np.searchsorted(vocabulary, words), len(vocabulary) - 1) if len(vocabulary) else np.zeros(len(words), np.int64)
-    return np.where(vocabulary[at] == words, at + 1, 0) if len(vocabulary) else at, flat.text_of(start)
+    words, text = flat.span_hash(start, end), flat.text_of(start)
+    follows = np.append(False, text[1:] == text[:-1])[: len(text)]
+    pairs = mix(words[:-1] * np.uint64(BASE) + words[1:])[follows[1:]]
+    return np.concatenate((words, pairs)), text, follows
 
 
-def pair_slots(ids: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Word before each word (-1 at the start of a text) and the slot of the pair."""
-    before = np.full(len(ids), -1)
-    before[1:][text[1:] == text[:-1]] = ids[:-1][text[1:] == text[:-1]]
-    return before, (mix(((before + 1).astype(np.uint64) << np.uint64(20)) | ids.astype(np.uint64)) % np.uint64(PAIRS)).astype(np.int64)
+def places(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Place of every key in the ascending ``known``, or -1."""
+    if not len(known):
+        return np.full(len(keys), -1)
+    at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+    return np.where(known[at] == keys, at, -1)
 
 
-def common_words(docs: DataFrame, most: int = VOCABULARY - 2) -> np.ndarray:
-    """Hashes of the ``most`` frequent words, counted over all texts, ascending."""
+def once_per_text(keys: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One index for each different key of each text, and how often the text has that key."""
+    _, first, times = np.unique(mix(keys + mix(text.astype(np.uint64) + np.uint64(1))), return_index=True, return_counts=True)
+    return first, times
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for _, texts in blocks(batch.column(0)):
-                flat = FlatText(texts, lower=True)
-                found.append(np.unique(flat.span_hash(*flat.words()), return_counts=True))
-            words, which = np.unique(np.concatenate([f[0] for f in found] or [np.zeros(0, np.uint64)]), return_inverse=True)
-            times = np.bincount(which, np.concatenate([f[1] for f in found] or [np.zeros(0)]), minlength=len(words)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(times)], names=["word", "n"])
 
-    counted = docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counted.orderBy(F.desc("n"), "word").limit(most)
-    return np.sort(np.array([r.word for r in top.toLocalIterator()], np.int64).view(np.uint64))
+def common_entries(docs: DataFrame) -> np.ndarray:
+    """Hashes of entries that many documents share, ascending."""
 
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, texts in blocks(batch.column(0)):
+                keys, text, follows = entries(FlatText(texts, lower=True))
+                first, _ = once_per_text(keys, np.append(text, text[follows]))
+                found, n = np.unique(keys[first], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["entry", "n"])
 
-@dataclass
-class BigramModel:
-    words: np.ndarray
-    pairs: np.ndarray
-
-    def loss(self, ids: np.ndarray, before: np.ndarray, slot: np.ndarray) -> np.ndarray:
-        """Nats for each word, from its own frequency and that after the word before it."""
-        alone = (self.words[ids] + 0.1) / (self.words.sum() + 0.1 * VOCABULARY)
-        seen = np.where(before >= 0, self.words[before], 0)
-        share = PAIR_SHARE * seen / (seen + 5.0)
-        return -np.log(share * np.minimum(1.0, self.pairs[slot] / np.maximum(seen, 1)) + (1 - share) * alone)
+    some = docs.select("text").sample(min(1.0, SAMPLE / max(1, docs.count())), seed=1)
+    shared = some.mapInArrow(spread, "entry long, n long").groupBy("entry").agg(F.sum("n").alias("n")).where(F.col("n") >= SPREAD)
+    return np.sort(shared.orderBy(F.desc("n"), "entry").limit(MOST_COMMON).toArrow()["entry"].to_numpy().view(np.uint64))
 
 
-def fit(docs: DataFrame, good: DataFrame, vocabulary: np.ndarray) -> tuple[BigramModel, BigramModel]:
-    """Models of the ``good`` documents and of all ``docs``, counted in one pass."""
-    sent = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    size = VOCABULARY + PAIRS
+def count_common(marked: DataFrame, common: np.ndarray) -> np.ndarray:
+    """How often each common entry occurs in good texts and in all (two rows); the last column counts all words."""
+    sent, size = marked.sparkSession.sparkContext.broadcast(common), len(common) + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((2, size), np.int64)
         for batch in batches:
-            chosen = batch.column(1).fill_null(False).to_numpy(zero_copy_only=False)
+            chosen = batch.column(1).to_numpy(zero_copy_only=False)
             for first, texts in blocks(batch.column(0)):
-                ids, text = word_ids(FlatText(texts, lower=True), sent.value)
-                _, slot = pair_slots(ids, text)
-                own = chosen[first + text]
-                for k, (a, b) in enumerate(((ids[own], slot[own]), (ids, slot))):
-                    total[k] += np.bincount(np.concatenate((a, b + VOCABULARY)), minlength=size)
+                keys, text, follows = entries(FlatText(texts, lower=True))
+                at, own = places(keys, sent.value), chosen[first + np.append(text, text[follows])]
+                total[0] += np.bincount(at[own & (at >= 0)], minlength=size)
+                total[1] += np.bincount(at[at >= 0], minlength=size)
+                total[:, -1] += own[: len(text)].sum(), len(text)
         at = np.flatnonzero(total[1])
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[0][at]), pa.array(total[1][at])], names=["entry", "target", "corpus"])
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[0][at]), pa.array(total[1][at])], names=["at", "target", "corpus"])
 
-    marked = docs.select("doc_id", "text").join(F.broadcast(good), "doc_id", "left").select("text", "good")
-    counted = marked.mapInArrow(count, "entry long, target long, corpus long").groupBy("entry").agg(F.sum("target").alias("target"), F.sum("corpus").alias("corpus"))
+    counted = marked.select("text", "good").mapInArrow(count, "at long, target long, corpus long").groupBy("at").agg(F.sum("target").alias("target"), F.sum("corpus").alias("corpus"))
     table, counts = counted.toArrow(), np.zeros((2, size))
-    counts[0][table["entry"].to_numpy()] = table["target"].to_numpy()
-    counts[1][table["entry"].to_numpy()] = table["corpus"].to_numpy()
-    return tuple(BigramModel(c[:VOCABULARY], c[VOCABULARY:]) for c in counts)
+    for row, name in zip(counts, ("target", "corpus")):
+        row[table["at"].to_numpy()] = table[name].to_numpy()
+    return counts
+
+
+def count_others(marked: DataFrame, common: np.ndarray) -> DataFrame:
+    """For each document (``owner``) the counts of its other entries, without those that no other document has."""
+    sent = marked.sparkSession.sparkContext.broadcast(common)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, texts in blocks(batch.column(1)):
+                keys, text, follows = entries(FlatText(texts, lower=True))
+                rare = places(keys, sent.value) < 0
+                keys, text = keys[rare], np.append(text, text[follows])[rare]
+                first, times = once_per_text(keys, text)
+                owner = pa.array(row + text[first])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys[first].view(np.int64)), batch.column(0).take(owner), batch.column(2).take(owner), pa.array(times)],
+                    names=["entry", "owner", "good", "n"],
+                )
+
+    found = marked.select("doc_id", "text", "good").mapInArrow(count, "entry long, owner long, good boolean, n long")
+    same = Window.partitionBy("entry")
+    counted = found.select(
+        "entry", "owner", F.sum(F.when(F.col("good"), F.col("n")).otherwise(0)).over(same).alias("target"),
+        F.sum("n").over(same).alias("corpus"), F.count("*").over(same).alias("texts"),
+    )
+    return counted.where("texts > 1").groupBy("owner").agg(F.collect_list(F.struct("entry", "target", "corpus")).alias("others"))
+
+
+def losses(counts: np.ndarray, follows: np.ndarray, totals: np.ndarray) -> list[np.ndarray]:
+    """Nats for each word under the target and the background model, from its own frequency and that after the word before it."""
+    n = len(follows)
+    usual = counts[1, :n] / max(1, totals[1])
+    out = []
+    for count, alone in ((counts[0], (counts[0, :n] + LEANING * usual) / (totals[0] + LEANING)), (counts[1], usual)):
+        seen, pair = np.zeros(n), np.zeros(n)
+        seen[follows], pair[follows] = count[:n][np.flatnonzero(follows) - 1], count[n:]
+        share = PAIR_SHARE * seen / (seen + 5.0)
+        out.append(-np.log(share * pair / np.maximum(seen, 1) + (1 - share) * alone))
+    return out
 
 
 def score(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -104,24 +140,36 @@ def score(docs: DataFrame, labels: DataFrame) -> DataFrame:
     Higher scores are closer to the good labelled texts.  Texts without words
     (null and empty ones too) have no losses and score 0.
     """
-    good, vocabulary = good_examples(labels), common_words(docs)
-    sent = docs.sparkSession.sparkContext.broadcast((vocabulary, *fit(docs, good, vocabulary)))
+    marked = docs.select("doc_id", "text").join(F.broadcast(good_examples(labels)), "doc_id", "left").withColumn("good", F.col("good").isNotNull())
+    common = common_entries(docs)
+    sent = docs.sparkSession.sparkContext.broadcast((common, count_common(marked, common)))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, target, background = sent.value
+        known, known_counts = sent.value
         for batch in batches:
+            chosen = batch.column(2).to_numpy(zero_copy_only=False)
             for first, texts in blocks(batch.column(1)):
                 flat = FlatText(texts, lower=True)
-                ids, text = word_ids(flat, known)
-                before, slot = pair_slots(ids, text)
+                keys, text, follows = entries(flat)
+                at = places(keys, known)
+                counts, rare = known_counts[:, at], at < 0
+                # Entries that no other document has are counted here.
+                own, one, which, times = np.unique(keys[rare], return_index=True, return_inverse=True, return_counts=True)
+                found = np.stack((times * chosen[first + np.append(text, text[follows])[rare][one]], times))
+                entry, *shared = (x.to_numpy() for x in batch.column(3).slice(first, flat.n).flatten().flatten())
+                place = places(entry.view(np.uint64), own)
+                found[:, place[place >= 0]] = np.stack(shared)[:, place >= 0]
+                counts[:, rare] = found[:, which]
                 n = np.bincount(text, minlength=flat.n)
-                one, two = (np.bincount(text, m.loss(ids, before, slot), minlength=flat.n) / np.maximum(n, 1) for m in (target, background))
+                target, background = (np.bincount(text, x, minlength=flat.n) / np.maximum(n, 1) for x in losses(counts, follows, known_counts[:, -1]))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, flat.n), pa.array(n), *(pa.array(x, mask=n == 0) for x in (one, two)), pa.array(two - one)],
+                    [batch.column(0).slice(first, flat.n), pa.array(n), *(pa.array(x, mask=n == 0) for x in (target, background)), pa.array(background - target)],
                     names=["doc_id", "n_words", "target_loss", "background_loss", "score"],
                 )
 
-    return docs.select("doc_id", "text").mapInArrow(measure, "doc_id long, n_words long, target_loss double, background_loss double, score double")
+    others = count_others(marked, common)
+    joined = marked.join(others, F.col("doc_id").eqNullSafe(F.col("owner")), "left").select("doc_id", "text", "good", "others")
+    return joined.mapInArrow(measure, "doc_id long, n_words long, target_loss double, background_loss double, score double")
 
 
 def scored_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -42,10 +42,10 @@ def hashed_grams(flat: FlatText) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate((triples.astype(np.int64), BUCKETS - 2 + again)), np.concatenate((owner, text))
 
 
-def good_examples(labels: DataFrame, most: int = LABELLED_ROWS) -> DataFrame:
-    """Ids of at most ``most`` labelled documents of good quality that are not toxic."""
+def good_examples(labels: DataFrame) -> DataFrame:
+    """Ids of the labelled documents of good quality that are not toxic."""
     good = labels.where("quality = 1 AND coalesce(toxic, 0) = 0 AND doc_id IS NOT NULL").select("doc_id").distinct()
-    return good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).withColumn("good", F.lit(True))
+    return good.withColumn("good", F.lit(True))
 
 
 def fit(docs: DataFrame, good: DataFrame) -> np.ndarray:
@@ -101,7 +101,7 @@ def weigh(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
 
 def model(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
     """The fitted ratios and the least draw that is taken."""
-    good = good_examples(labels)
+    good = good_examples(labels).orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_ROWS)
     held_out = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2)) == 1
     ratios = fit(docs, good.where(~held_out))
     if not ratios.any():

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from itertools import pairwise
+
 import numpy as np
 import pytest
 
@@ -35,6 +38,36 @@ def test_cross_entropy_on_held_out_labels(spark, sf_small, halves):
     assert separation(rows, lambda r: r.score) > 0.8
 
 
+def test_cross_entropy_counts_every_word_and_pair(spark, monkeypatch):
+    """Losses against plain counts, over more different words and pairs than any fixed table would tell apart."""
+    rng = np.random.default_rng(3)
+    texts = [" ".join(f"w{k}" for k in np.concatenate((rng.integers(0, 40, 300), rng.integers(0, 300_000, 1200)))) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    labels = spark.createDataFrame([(k, 1, 0) for k in range(0, 300, 3)], "doc_id long, quality int, toxic int")
+    words = [t.split() for t in texts]
+    models = []
+    for chosen in (words[::3], words):
+        models.append((Counter(w for t in chosen for w in t), Counter(p for t in chosen for p in pairwise(t))))
+    usual, total, few = models[1][0], sum(models[1][0].values()), sum(models[0][0].values())
+
+    def loss(text, model):
+        single, pairs = models[model]
+        out = 0.0
+        for before, word in zip([None, *text], text):
+            alone = usual[word] / total
+            if model == 0:
+                alone = (single[word] + cross_entropy.LEANING * alone) / (few + cross_entropy.LEANING)
+            seen = single[before]
+            share = cross_entropy.PAIR_SHARE * seen / (seen + 5)
+            out -= np.log(share * pairs[before, word] / max(seen, 1) + (1 - share) * alone)
+        return out / len(text)
+
+    for most in (cross_entropy.MOST_COMMON, 50):
+        monkeypatch.setattr(cross_entropy, "MOST_COMMON", most)
+        for r in cross_entropy.score(docs, labels).collect():
+            assert np.allclose((r.target_loss, r.background_loss), [loss(words[r.doc_id], k) for k in (0, 1)])
+
+
 def test_odd_rows(spark, corpus, texts, empty):
     labels = spark.createDataFrame([(d, 1, None) for d in list(texts)[20:60]] + [(None, 1, 0)], "doc_id long, quality int, toxic int")
     for run in (importance_sampling.resample, cross_entropy.score):
