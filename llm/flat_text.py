@@ -96,6 +96,16 @@ def shingles(words: np.ndarray, text: np.ndarray, size: int = 5) -> tuple[np.nda
     return mix(total[first]), first
 
 
+def word_runs(words: np.ndarray, size: int) -> np.ndarray:
+    """Hash of every ``size`` consecutive words, also across texts; the work does not depend on ``size``."""
+    n = len(words)
+    if n < size:
+        return np.zeros(0, np.uint64)
+    prefix = np.zeros(n + 1, np.uint64)
+    np.cumsum(words * _power("up", BASE, n)[:n], out=prefix[1:])
+    return mix((prefix[size:] - prefix[:-size]) * _power("down", pow(BASE, -1, 2**64), n)[: n - size + 1])
+
+
 def blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, list[bytes]]]:
     """Consecutive runs of texts of about ``limit`` bytes, each with its first row; null is an empty text."""
     first, held, size = 0, [], 0

@@ -30,7 +30,7 @@ TRIGGER = 32
 CELL = 32
 
 
-def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     """Minimum of every ``width`` consecutive values, from running minima within blocks of that width."""
     n = len(values) - width + 1
     if n <= 0:
@@ -48,7 +48,7 @@ def phrases(flat: FlatText, length: int) -> tuple[np.ndarray, ...]:
     sites = np.arange(max(0, len(flat.data) - TRIGGER + 1))
     hashes = flat.span_hash(sites, sites + TRIGGER)
     bits = np.uint64(max(1, len(flat.data)).bit_length())
-    lowest = _sliding_minimum((hashes >> bits << bits) | sites.astype(np.uint64), length - TRIGGER + 1)
+    lowest = sliding_minimum((hashes >> bits << bits) | sites.astype(np.uint64), length - TRIGGER + 1)
     at = (lowest & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
     inside = np.zeros(len(at) + 1, np.int64)
     long_enough = flat.end - flat.start >= length

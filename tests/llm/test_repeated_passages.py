@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 
 import pytest
 
-from llm import repeated_passages
+from corpus_pipeline import cut_repeated_passages
+from llm import repeated_passages, repeated_word_runs
 
 
 def brute(texts: dict[int, bytes], length: int) -> dict:
@@ -61,3 +63,31 @@ def test_passages_of_about_the_length(spark, seed):
 
 def test_empty_table(empty):
     assert repeated_passages.remove_repeats(empty).collect() == []
+
+
+def test_word_runs_against_all_windows(spark, corpus):
+    rng = random.Random(5)
+    shared = [" ".join(rng.choices("abcdefghijklmnop", k=k)) for k in (6, 7, 8, 12, 30)]
+    made = ["\n".join(" ".join(rng.choices("qrstuvwxyzé", k=rng.randrange(9))) + " " + rng.choice(shared) for _ in range(rng.randrange(4))) for _ in range(60)]
+    made = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string").repartition(3)
+    for docs, length in ((made, 20), (corpus, 51)):
+        texts = {r.doc_id: (r.text or "").encode() for r in docs.collect()}
+        words = {key: [(m.start(), m.end()) for m in re.finditer(rb"[^ \t\n\v\f\r]+", t)] for key, t in texts.items()}
+        runs = {key: [tuple(texts[key][a:b] for a, b in w[k : k + length]) for k in range(len(w) - length + 1)] for key, w in words.items()}
+        times, want = Counter(x for r in runs.values() for x in r), {}
+        for key, t in texts.items():
+            gone = set()
+            for k, x in enumerate(runs[key]):
+                if times[x] > 1:
+                    gone.update(range(words[key][k][0], words[key][k + length - 1][1]))
+            if gone:
+                want[key] = bytes(b for k, b in enumerate(t) if k not in gone).decode()
+        assert want and {r.doc_id: r.kept for r in repeated_word_runs.remove_repeated_runs(docs, length).collect()} == want
+
+
+def test_stage_cuts_short_passages_of_more_than_50_words(spark):
+    long, short = (" ".join(f"{c}{k}" for k in range(n)) for c, n in (("a", 51), ("b", 50)))
+    assert len(long) < 400
+    docs = spark.createDataFrame([(k, f"first{k} {long} then{k} {short} last{k}", 0) for k in range(3)], "doc_id long, text string, n_chars long")
+    for r in cut_repeated_passages(spark, docs, "").collect():
+        assert r.text == f"first{r.doc_id}  then{r.doc_id} {short} last{r.doc_id}" and r.n_chars == len(r.text)
