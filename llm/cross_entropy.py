@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from llm.flat_text import BASE, FlatText, blocks, mix
+from llm.flat_text import BASE, FlatText, blocks, mix, once_per_text, places
 from llm.importance_sampling import good_examples
 from llm.stages import documents
 
@@ -41,20 +41,6 @@ def entries(flat: FlatText) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.concatenate((words, pairs)), text, follows
 
 
-def places(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """Place of every key in the ascending ``known``, or -1."""
-    if not len(known):
-        return np.full(len(keys), -1)
-    at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-    return np.where(known[at] == keys, at, -1)
-
-
-def once_per_text(keys: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One index for each different key of each text, and how often the text has that key."""
-    _, first, times = np.unique(mix(keys + mix(text.astype(np.uint64) + np.uint64(1))), return_index=True, return_counts=True)
-    return first, times
-
-
 def common_entries(docs: DataFrame) -> np.ndarray:
     """Hashes of entries that many documents share, ascending."""
 

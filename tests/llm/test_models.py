@@ -33,6 +33,14 @@ def test_resampling_on_held_out_labels(spark, sf_small, halves):
     assert np.mean(good) > 0.97 and np.mean([r.kept for r in rows if r.quality == 0]) < 0.5
 
 
+def test_resampling_drops_toxic_texts_on_held_out_labels(spark, data_root):
+    folder = f"{data_root}/sf0.1"
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    rows = importance_sampling.resample(documents(spark, folder), labels.where("doc_id % 2 = 0")).join(labels.where("doc_id % 2 = 1"), "doc_id").collect()
+    assert np.mean([r.kept for r in rows if r.toxic]) < 0.3
+    assert np.mean([r.kept for r in rows if r.quality == 1 and not r.toxic]) > 0.97
+
+
 def test_cross_entropy_on_held_out_labels(spark, sf_small, halves):
     rows = cross_entropy.score(documents(spark, sf_small), halves[0]).join(halves[1], "doc_id").collect()
     assert separation(rows, lambda r: r.score) > 0.8
