@@ -4,7 +4,9 @@ All functions here are array arithmetic over blocks of a few megabytes, so
 their memory does not depend on the size of a batch or partition; only a
 single text larger than a block gets a block of its own.  Hashes are 64-bit:
 a random value per byte, weighted by powers of an odd base, so the hash of any
-span comes from two prefix sums.
+window comes from two prefix sums.  Such sums are blind to some differences
+between strings of a thousand bytes or more, so longer spans are hashed piece
+by piece.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 2 << 20
+PIECE_BYTES = 64
 BASE = 0x9E3779B97F4A7C15
 _VALUES = np.random.default_rng(20240101).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -59,7 +62,22 @@ class FlatText:
         self._prefix = None
 
     def span_hash(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """Hash of the bytes in each span [start, end)."""
+        """Hash of the bytes in each span [start, end), whatever its length."""
+        size = end - start
+        long = np.flatnonzero(size > PIECE_BYTES)
+        if not len(long):
+            return self.window_hash(start, end)
+        hashes = self.window_hash(start, np.minimum(end, start + PIECE_BYTES))
+        pieces = -(-size[long] // PIECE_BYTES)
+        first = np.cumsum(pieces) - pieces
+        nth = np.arange(first[-1] + pieces[-1]) - np.repeat(first, pieces)
+        begin = np.repeat(start[long], pieces) + PIECE_BYTES * nth
+        each = self.window_hash(begin, np.minimum(begin + PIECE_BYTES, np.repeat(end[long], pieces)))
+        hashes[long] = mix(np.add.reduceat(mix(each + mix(nth.astype(np.uint64))), first))
+        return hashes
+
+    def window_hash(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Hash of the bytes in each window [start, end) of up to some 500 bytes; windows may overlap at no cost."""
         if self._prefix is None:
             n = len(self.data)
             self._prefix = np.zeros(n + 1, np.uint64)

@@ -25,6 +25,8 @@ from llm.flat_text import FlatText, blocks, mix, once_per_text, places
 from llm.stages import documents, keep_rows
 
 BUCKETS = 1 << 14
+#: Texts are hashed in blocks of so many bytes, as every byte needs some ten times as much meanwhile.
+BLOCK = 1 << 19
 #: At most this many labelled texts, chosen by a hash of their id, train the target model.
 LABELLED_ROWS = 20_000
 #: Quantile of the draws of held-out good texts that marks their low end.
@@ -74,7 +76,7 @@ def fit(docs: DataFrame, good: DataFrame) -> np.ndarray:
         total = np.zeros((2, BUCKETS), np.int64)
         for batch in batches:
             chosen = batch.column(1).fill_null(False).to_numpy(zero_copy_only=False)
-            for first, texts in blocks(batch.column(0)):
+            for first, texts in blocks(batch.column(0), BLOCK):
                 bucket, owner = hashed_grams(FlatText(texts))
                 total[0] += np.bincount(bucket, minlength=BUCKETS)
                 total[1] += np.bincount(bucket[chosen[first + owner]], minlength=BUCKETS)
@@ -96,7 +98,7 @@ def fit(docs: DataFrame, good: DataFrame) -> np.ndarray:
 def draws(batch: pa.RecordBatch, ratio: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Log weight of each row (doc_id, text), and that weight with Gumbel noise fixed by the id."""
     weights = [np.zeros(0)]
-    for _, texts in blocks(batch.column(1)):
+    for _, texts in blocks(batch.column(1), BLOCK):
         flat = FlatText(texts)
         bucket, owner = hashed_grams(flat)
         total = np.bincount(owner, ratio[bucket], minlength=flat.n)
@@ -113,7 +115,7 @@ def texts_with(docs: DataFrame, known: np.ndarray | None = None) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, texts in blocks(batch.column(0)):
+            for _, texts in blocks(batch.column(0), BLOCK):
                 flat = FlatText(texts, lower=True)
                 start, end = flat.words()
                 words, text = flat.span_hash(start, end), flat.text_of(start)
@@ -148,7 +150,7 @@ def toxic_words(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndar
 def toxicity(batch: pa.RecordBatch, model: Model) -> np.ndarray:
     """Mean weight of the known words of each row (doc_id, text)."""
     found = [np.zeros(0)]
-    for _, texts in blocks(batch.column(1)) if len(model.words) else ():
+    for _, texts in blocks(batch.column(1), BLOCK) if len(model.words) else ():
         flat = FlatText(texts, lower=True)
         start, end = flat.words()
         at, text = places(flat.span_hash(start, end), model.words), flat.text_of(start)

@@ -46,7 +46,7 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 def phrases(flat: FlatText, length: int) -> tuple[np.ndarray, ...]:
     """Hash and place of each phrase's trigger, and the first and last window start that it stands for."""
     sites = np.arange(max(0, len(flat.data) - TRIGGER + 1))
-    hashes = flat.span_hash(sites, sites + TRIGGER)
+    hashes = flat.window_hash(sites, sites + TRIGGER)
     bits = np.uint64(max(1, len(flat.data)).bit_length())
     lowest = sliding_minimum((hashes >> bits << bits) | sites.astype(np.uint64), length - TRIGGER + 1)
     at = (lowest & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
@@ -111,11 +111,11 @@ def _cells(texts: DataFrame, length: int) -> DataFrame:
                 owner, at = owner[phrase], at[phrase]
                 end = at - CELL * cell  # start of the cell's last window
                 begin = end - CELL + 1
-                middle = flat.span_hash(end, begin + length)
+                middle = flat.window_hash(end, begin + length)
                 whole_inside = (begin >= flat.start[owner]) & (end + length <= flat.end[owner])
                 a, b = np.where(whole_inside, begin, 0), np.where(whole_inside, end + length, 0)
                 alone = mix(mix(ids[owner].astype(np.uint64)) + end.astype(np.uint64) - flat.start[owner].astype(np.uint64))
-                extent = np.where(whole_inside, flat.span_hash(a, b), alone)
+                extent = np.where(whole_inside, flat.window_hash(a, b), alone)
                 tag = cell.astype(np.uint64)
                 windows = np.maximum(begin, first[phrase]), np.minimum(end, last[phrase])
                 yield pa.RecordBatch.from_arrays(
@@ -137,7 +137,7 @@ def _windows(texts: DataFrame, length: int) -> DataFrame:
                 size = last - first + 1
                 spot = np.repeat(np.arange(len(first)), size)
                 start = np.arange(len(spot)) - np.repeat(np.cumsum(size) - size, size) + first[spot]
-                hashes = flat.span_hash(start, start + length).view(np.int64)
+                hashes = flat.window_hash(start, start + length).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(hashes), pa.array(ids[owner[spot]]), pa.array(start - flat.start[owner[spot]])], names=["window", "doc_id", "start"]
                 )

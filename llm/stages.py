@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from llm.token_ids import library_encoder
 from menuflow.session import scratch
 
 
@@ -35,10 +36,14 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def keep_rows(docs: DataFrame, decide: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
-    """Rows of ``docs``, with all their columns, for which ``decide`` gives true; it gets ``doc_id`` and ``text``."""
+    """Rows of ``docs``, with all their columns, for which ``decide`` gives true; it gets ``doc_id`` and ``text``.
+
+    Workers outlive the stages of a pipeline, so what an earlier one kept for tokenizing is freed first.
+    """
     at = [docs.columns.index("doc_id"), docs.columns.index("text")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        library_encoder.cache_clear()
         for batch in batches:
             if batch.num_rows:
                 yield batch.filter(pa.array(decide(batch.select(at))))

@@ -11,7 +11,7 @@ import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
-from llm import byte_pairs, packing
+from llm import byte_pairs, packing, quality_rules
 from llm.stages import tokenizer_file
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -93,3 +93,24 @@ def test_empty_tables(empty):
 def test_round_trip_digests(spark, sf_tiny):
     for r in byte_pairs.byte_pair_round_trip(spark, sf_tiny).join(spark.read.parquet(os.path.join(sf_tiny, "documents.parquet")), "doc_id").collect():
         assert r.decoded_sha256 == hashlib.sha256((r.text or "").encode()).hexdigest()
+
+
+def swapped_twins(length: int = 1024) -> tuple[str, str]:
+    """Made-up text and its twin with a and b swapped, alike in every sum of bytes times powers of one base."""
+    text = "a"
+    while len(text) < length:
+        text += text.translate({97: "b", 98: "a"})
+    return text, text.translate({97: "b", 98: "a"})
+
+
+def test_long_words_that_weigh_the_same_keep_their_own_ids(spark):
+    twins = swapped_twins()
+    docs = spark.createDataFrame([(0, " ".join(twins)), (1, twins[1])], "doc_id long, text string").coalesce(1)
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    for r in byte_pairs.encode_and_decode(docs, ranks).collect():
+        assert bytes(r.decoded).decode() == (" ".join(twins) if r.doc_id == 0 else twins[1])
+    tokenizer = reference("word_bpe_49k.json")
+    want = {k: zlib.crc32(np.array([*tokenizer.encode(t, add_special_tokens=False).ids, 1], "<u4").tobytes()) for k, t in enumerate((" ".join(twins), twins[1]))}
+    assert {r.doc_id: r.ids_crc32 for r in packing.pack_texts(docs).collect()} == want
+    figures = quality_rules.judge(spark.createDataFrame([(0, "\n".join(twins))], "doc_id long, text string")).first()
+    assert figures.n_dup_lines == 0
