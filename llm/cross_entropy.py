@@ -1,35 +1,35 @@
 """Language-model scoring by cross-entropy difference.
 
 A target model, of good labelled texts, and a background model, of the whole
-corpus, are word bigram models.  A document's score is the mean over its words
-of how many nats fewer the target model needs.
+corpus, are word bigram models over one vocabulary.  A document's score is the
+mean over its words of how many nats fewer the target model needs.  Neither
+model knows the document that it scores, so labelled texts gain nothing from
+their label.
 
 Every word and every word pair has a count of its own, under a 64-bit hash, so
-the models grow with the corpus.  Those that many documents share are counted
-into arrays that all tasks hold.  The others are grouped across the corpus, and
-each document gets back the counts of those it shares with other documents.
+the models grow with the corpus.  Documents are dealt into blocks of a few
+megabytes.  Each block sends its own counts, sorted by hash, to the tasks that add
+them up, and gets the sums back in the same order.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from llm.flat_text import BASE, FlatText, blocks, mix, once_per_text, places
+from llm.flat_text import BASE, FlatText, mix
 from llm.importance_sampling import good_examples
-from llm.stages import documents
+from llm.stages import documents, sent_whole
 
-#: About this many documents show which entries (words and pairs) are common, and in how many of them a common one is.
-#: This only decides how an entry is counted, not its count.
-SAMPLE, SPREAD = 20_000, 3
-MOST_COMMON = 1 << 20
 PAIR_SHARE = 0.6
-#: The target model counts as many words more, spread as in the corpus.
+#: The target model counts so many words more, spread as in the corpus, and so many more after each word.
 LEANING = 1000.0
+PAIR_LEANING = 500.0
+#: Bytes of text in a block, and the blocks whose counts make one part to add up.
+BLOCK = 4 << 20
+BLOCKS_A_PART = 4
 
 
 def entries(flat: FlatText) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -41,121 +41,105 @@ def entries(flat: FlatText) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.concatenate((words, pairs)), text, follows
 
 
-def common_entries(docs: DataFrame) -> np.ndarray:
-    """Hashes of entries that many documents share, ascending."""
-
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, texts in blocks(batch.column(0)):
-                keys, text, follows = entries(FlatText(texts, lower=True))
-                first, _ = once_per_text(keys, np.append(text, text[follows]))
-                found, n = np.unique(keys[first], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["entry", "n"])
-
-    some = docs.select("text").sample(min(1.0, SAMPLE / max(1, docs.count())), seed=1)
-    shared = some.mapInArrow(spread, "entry long, n long").groupBy("entry").agg(F.sum("n").alias("n")).where(F.col("n") >= SPREAD)
-    return np.sort(shared.orderBy(F.desc("n"), "entry").limit(MOST_COMMON).toArrow()["entry"].to_numpy().view(np.uint64))
-
-
-def count_common(marked: DataFrame, common: np.ndarray) -> np.ndarray:
-    """How often each common entry occurs in good texts and in all (two rows); the last column counts all words."""
-    sent, size = marked.sparkSession.sparkContext.broadcast(common), len(common) + 1
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, size), np.int64)
-        for batch in batches:
-            chosen = batch.column(1).to_numpy(zero_copy_only=False)
-            for first, texts in blocks(batch.column(0)):
-                keys, text, follows = entries(FlatText(texts, lower=True))
-                at, own = places(keys, sent.value), chosen[first + np.append(text, text[follows])]
-                total[0] += np.bincount(at[own & (at >= 0)], minlength=size)
-                total[1] += np.bincount(at[at >= 0], minlength=size)
-                total[:, -1] += own[: len(text)].sum(), len(text)
-        at = np.flatnonzero(total[1])
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[0][at]), pa.array(total[1][at])], names=["at", "target", "corpus"])
-
-    counted = marked.select("text", "good").mapInArrow(count, "at long, target long, corpus long").groupBy("at").agg(F.sum("target").alias("target"), F.sum("corpus").alias("corpus"))
-    table, counts = counted.toArrow(), np.zeros((2, size))
-    for row, name in zip(counts, ("target", "corpus")):
-        row[table["at"].to_numpy()] = table[name].to_numpy()
-    return counts
-
-
-def count_others(marked: DataFrame, common: np.ndarray) -> DataFrame:
-    """For each document (``owner``) the counts of its other entries, without those that no other document has."""
-    sent = marked.sparkSession.sparkContext.broadcast(common)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, texts in blocks(batch.column(1)):
-                keys, text, follows = entries(FlatText(texts, lower=True))
-                rare = places(keys, sent.value) < 0
-                keys, text = keys[rare], np.append(text, text[follows])[rare]
-                first, times = once_per_text(keys, text)
-                owner = pa.array(row + text[first])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys[first].view(np.int64)), batch.column(0).take(owner), batch.column(2).take(owner), pa.array(times)],
-                    names=["entry", "owner", "good", "n"],
-                )
-
-    found = marked.select("doc_id", "text", "good").mapInArrow(count, "entry long, owner long, good boolean, n long")
-    same = Window.partitionBy("entry")
-    counted = found.select(
-        "entry", "owner", F.sum(F.when(F.col("good"), F.col("n")).otherwise(0)).over(same).alias("target"),
-        F.sum("n").over(same).alias("corpus"), F.count("*").over(same).alias("texts"),
-    )
-    return counted.where("texts > 1").groupBy("owner").agg(F.collect_list(F.struct("entry", "target", "corpus")).alias("others"))
-
-
-def losses(counts: np.ndarray, follows: np.ndarray, totals: np.ndarray) -> list[np.ndarray]:
-    """Nats for each word under the target and the background model, from its own frequency and that after the word before it."""
+def flat_block(table: pa.Table) -> tuple[FlatText, np.ndarray]:
+    """The texts of a block (in the order of the table) and which of them are good."""
+    texts = [x or b"" for x in table["text"].cast(pa.large_binary()).to_pylist()]
+    return FlatText(texts, lower=True), table["good"].to_numpy().astype(bool)
+
+
+def distinct_entries(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different entries of a block, after a 0 that stands for all words, and the place of each of ``keys`` among them."""
+    found, which = np.unique(np.maximum(keys, 1), return_inverse=True)
+    return np.concatenate((np.zeros(1, np.uint64), found)), which + 1
+
+
+def count_block(table: pa.Table, parts: int) -> pa.Table:
+    """How often a block has each entry, in good texts and in all: a row for each part of the range of hashes."""
+    flat, good = flat_block(table)
+    keys, text, follows = entries(flat)
+    found, which = distinct_entries(keys)
+    chosen = which[good[np.append(text, text[follows])]]
+    counts = np.stack([np.bincount(x, minlength=len(found)) for x in (chosen, which)]).astype("<u4")
+    counts[:, 0] = good[text].sum(), len(text)
+    part = (found >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+    first = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+    spans = list(zip(first.tolist(), [*first[1:].tolist(), len(found)]))
+    rows = {"part": part[first].astype(np.int64), "block": np.full(len(first), table["block"][0].as_py())}
+    for name, values in (("entries", found.astype("<u8")), ("target", counts[0]), ("corpus", counts[1])):
+        rows[name] = pa.array([values[a:b].tobytes() for a, b in spans], pa.binary())
+    return pa.table(rows)
+
+
+def add_up(table: pa.Table) -> pa.Table:
+    """Counts of one part over all blocks, in place of each block's own."""
+    keys, target, corpus = (np.frombuffer(b"".join(table[c].to_pylist()), kind) for c, kind in (("entries", "<u8"), ("target", "<u4"), ("corpus", "<u4")))
+    found, which = np.unique(keys, return_inverse=True)
+    ends = np.cumsum([len(x) // 8 for x in table["entries"].to_pylist()])
+    out = {"part": table["part"], "block": table["block"]}
+    for name, n in (("target", target), ("corpus", corpus)):
+        total = np.bincount(which, n, len(found)).astype("<u8")[which]
+        out[name] = pa.array([x.tobytes() for x in np.split(total, ends[:-1])], pa.binary())
+    return pa.table(out)
+
+
+def losses(counts: np.ndarray, follows: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Nats for each word under the target and the background model, from its own frequency and that after the word before it.
+
+    The target model is the smaller one.  Where it has seen little, it follows the
+    background model, so its size alone costs a text nothing.
+    """
     n = len(follows)
-    usual = counts[1, :n] / max(1, totals[1])
-    out = []
-    for count, alone in ((counts[0], (counts[0, :n] + LEANING * usual) / (totals[0] + LEANING)), (counts[1], usual)):
-        seen, pair = np.zeros(n), np.zeros(n)
-        seen[follows], pair[follows] = count[:n][np.flatnonzero(follows) - 1], count[n:]
-        share = PAIR_SHARE * seen / (seen + 5.0)
-        out.append(-np.log(share * pair / np.maximum(seen, 1) + (1 - share) * alone))
-    return out
+    seen, pair = np.zeros((2, n)), np.zeros((2, n))
+    seen[:, follows], pair[:, follows] = counts[:, :n][:, np.flatnonzero(follows) - 1], counts[:, n:]
+    # A word that the corpus has nowhere else counts as seen once.
+    usual = np.maximum(counts[1, :n], 1) / np.maximum(totals[1], 1)
+    share = PAIR_SHARE * seen[1] / (seen[1] + 5.0)
+    background = share * pair[1] / np.maximum(seen[1], 1) + (1 - share) * usual
+    alone = (counts[0, :n] + LEANING * usual) / (totals[0] + LEANING)
+    target = (pair[0] + PAIR_LEANING * background * alone / usual) / (seen[0] + PAIR_LEANING)
+    return -np.log(target), -np.log(background)
+
+
+def measure(table: pa.Table, sums: pa.Table) -> pa.Table:
+    """Losses and score of each text of a block, given the ``sums`` for its entries."""
+    flat, good = flat_block(table)
+    keys, text, follows = entries(flat)
+    _, which = distinct_entries(keys)
+    sums = sums.sort_by("part")
+    known = np.stack([np.frombuffer(b"".join(sums[c].to_pylist()), "<u8") for c in ("target", "corpus")]).astype(float)
+    owner = np.append(text, text[follows])
+    _, same, times = np.unique(mix(keys + mix(owner.astype(np.uint64) + np.uint64(1))), return_inverse=True, return_counts=True)
+    n = np.bincount(text, minlength=flat.n)
+    # The text's own words and pairs are taken out of both models.
+    counts = known[:, which] - np.stack((times[same] * good[owner], times[same]))
+    totals = known[:, :1] - np.stack((n[text] * good[text], n[text]))
+    target, background = (np.bincount(text, x, minlength=flat.n) / np.maximum(n, 1) for x in losses(counts, follows, totals))
+    return pa.table({
+        "doc_id": table["doc_id"], "n_words": n, "target_loss": pa.array(target, mask=n == 0),
+        "background_loss": pa.array(background, mask=n == 0), "score": background - target,
+    })
 
 
 def score(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id``, ``n_words``, the mean losses under both models and ``score``, their difference.
 
     Higher scores are closer to the good labelled texts.  Texts without words
-    (null and empty ones too) have no losses and score 0.
+    (null and empty ones too) have no losses and score 0.  Repeated rows are
+    scored one by one; each knows the others, but not itself.
     """
-    marked = docs.select("doc_id", "text").join(F.broadcast(good_examples(labels)), "doc_id", "left").withColumn("good", F.col("good").isNotNull())
-    common = common_entries(docs)
-    sent = docs.sparkSession.sparkContext.broadcast((common, count_common(marked, common)))
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, known_counts = sent.value
-        for batch in batches:
-            chosen = batch.column(2).to_numpy(zero_copy_only=False)
-            for first, texts in blocks(batch.column(1)):
-                flat = FlatText(texts, lower=True)
-                keys, text, follows = entries(flat)
-                at = places(keys, known)
-                counts, rare = known_counts[:, at], at < 0
-                # Entries that no other document has are counted here.
-                own, one, which, times = np.unique(keys[rare], return_index=True, return_inverse=True, return_counts=True)
-                found = np.stack((times * chosen[first + np.append(text, text[follows])[rare][one]], times))
-                entry, *shared = (x.to_numpy() for x in batch.column(3).slice(first, flat.n).flatten().flatten())
-                place = places(entry.view(np.uint64), own)
-                found[:, place[place >= 0]] = np.stack(shared)[:, place >= 0]
-                counts[:, rare] = found[:, which]
-                n = np.bincount(text, minlength=flat.n)
-                target, background = (np.bincount(text, x, minlength=flat.n) / np.maximum(n, 1) for x in losses(counts, follows, known_counts[:, -1]))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, flat.n), pa.array(n), *(pa.array(x, mask=n == 0) for x in (target, background)), pa.array(background - target)],
-                    names=["doc_id", "n_words", "target_loss", "background_loss", "score"],
-                )
-
-    others = count_others(marked, common)
-    joined = marked.join(others, F.col("doc_id").eqNullSafe(F.col("owner")), "left").select("doc_id", "text", "good", "others")
-    return joined.mapInArrow(measure, "doc_id long, n_words long, target_loss double, background_loss double, score double")
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_blocks = size // BLOCK + 1
+    parts = n_blocks // BLOCKS_A_PART + 1
+    good = F.col("good").isNotNull().alias("good")
+    marked = (
+        docs.select("doc_id", "text").join(sent_whole(good_examples(labels)), "doc_id", "left")
+        .select("doc_id", "text", good, F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).alias("block"))
+    )
+    counted = marked.groupBy("block").applyInArrow(lambda t: count_block(t, parts), "part long, block long, entries binary, target binary, corpus binary")
+    sums = counted.groupBy("part").applyInArrow(add_up, "part long, block long, target binary, corpus binary")
+    return marked.groupBy("block").cogroup(sums.groupBy("block")).applyInArrow(
+        measure, "doc_id long, n_words long, target_loss double, background_loss double, score double"
+    )
 
 
 def scored_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,7 +27,7 @@ from llm.stages import documents, keep_rows
 BUCKETS = 1 << 14
 #: Texts are hashed in blocks of so many bytes, as every byte needs some ten times as much meanwhile.
 BLOCK = 1 << 19
-#: At most this many labelled texts, chosen by a hash of their id, train the target model.
+#: At most this many labelled texts, chosen by a hash of their id, train the target model, and as many the toxic words.
 LABELLED_ROWS = 20_000
 #: Quantile of the draws of held-out good texts that marks their low end.
 LOW_END = 0.01
@@ -134,7 +134,7 @@ def toxic_words(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndar
     The weight is the squared log of how much more often toxic texts have the
     word than all texts do, so a single telling word outweighs many vague ones.
     """
-    ids = labels.where("toxic = 1 AND doc_id IS NOT NULL").select("doc_id").distinct()
+    ids = labels.where("toxic = 1 AND doc_id IS NOT NULL").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_ROWS)
     toxic = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id", "left_semi")
     shared = texts_with(toxic).where(F.col("n") >= TOXIC_TEXTS).toArrow()
     words, n = shared["word"].to_numpy().view(np.uint64), shared["n"].to_numpy()

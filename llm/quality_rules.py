@@ -111,7 +111,7 @@ RULES = (
 
 
 def order_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: int = SAMPLE_ROWS) -> list[int]:
-    """Positions of ``rules`` by rejections per second on at most ``sample_rows`` texts."""
+    """Positions of ``rules`` by rejections per second on about ``sample_rows`` texts, drawn from the whole table."""
 
     def trial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -126,7 +126,7 @@ def order_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: i
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*found)], names=["rule", "seconds", "broken"])
 
     seen = (
-        docs.select("text").limit(sample_rows).mapInArrow(trial, "rule long, seconds double, broken long")
+        docs.select("text").sample(min(1.0, sample_rows / max(1, docs.count())), seed=1).mapInArrow(trial, "rule long, seconds double, broken long")
         .groupBy("rule").agg(F.sum("seconds").alias("seconds"), F.sum("broken").alias("broken")).collect()
     )
     value = {r.rule: r.broken / max(r.seconds, 1e-9) for r in seen}

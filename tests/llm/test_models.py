@@ -43,37 +43,52 @@ def test_resampling_drops_toxic_texts_on_held_out_labels(spark, data_root):
 
 def test_cross_entropy_on_held_out_labels(spark, sf_small, halves):
     rows = cross_entropy.score(documents(spark, sf_small), halves[0]).join(halves[1], "doc_id").collect()
-    assert separation(rows, lambda r: r.score) > 0.8
+    assert separation(rows, lambda r: r.score) > 0.9
 
 
 def test_cross_entropy_counts_every_word_and_pair(spark, monkeypatch):
-    """Losses against plain counts, over more different words and pairs than any fixed table would tell apart."""
+    """Losses against plain counts of all other texts, over more different words and pairs than any fixed table would tell apart."""
     rng = np.random.default_rng(3)
-    texts = [" ".join(f"w{k}" for k in np.concatenate((rng.integers(0, 40, 300), rng.integers(0, 300_000, 1200)))) for _ in range(300)]
+    texts = [" ".join(f"w{k}" for k in np.concatenate((rng.integers(0, 40, 300), rng.integers(0, 300_000, 1200)))) for _ in range(120)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
-    labels = spark.createDataFrame([(k, 1, 0) for k in range(0, 300, 3)], "doc_id long, quality int, toxic int")
+    labels = spark.createDataFrame([(k, 1, 0) for k in range(0, 120, 3)], "doc_id long, quality int, toxic int")
     words = [t.split() for t in texts]
-    models = []
-    for chosen in (words[::3], words):
-        models.append((Counter(w for t in chosen for w in t), Counter(p for t in chosen for p in pairwise(t))))
-    usual, total, few = models[1][0], sum(models[1][0].values()), sum(models[0][0].values())
-
-    def loss(text, model):
-        single, pairs = models[model]
-        out = 0.0
-        for before, word in zip([None, *text], text):
-            alone = usual[word] / total
-            if model == 0:
-                alone = (single[word] + cross_entropy.LEANING * alone) / (few + cross_entropy.LEANING)
-            seen = single[before]
+    models = [(Counter(w for t in chosen for w in t), Counter(p for t in chosen for p in pairwise(t))) for chosen in (words[::3], words)]
+
+    def losses(k):
+        own, own_pairs = Counter(words[k]), Counter(pairwise(words[k]))
+        (few, few_pairs), (all_, all_pairs) = [
+            (single - own, pairs - own_pairs) if k % 3 == 0 or single is models[1][0] else (single, pairs) for single, pairs in models
+        ]
+        n_few, n_all = few.total(), all_.total()
+        out = np.zeros(2)
+        for before, word in zip([None, *words[k]], words[k]):
+            usual, seen = max(1, all_[word]) / n_all, all_[before]
             share = cross_entropy.PAIR_SHARE * seen / (seen + 5)
-            out -= np.log(share * pairs[before, word] / max(seen, 1) + (1 - share) * alone)
-        return out / len(text)
-
-    for most in (cross_entropy.MOST_COMMON, 50):
-        monkeypatch.setattr(cross_entropy, "MOST_COMMON", most)
-        for r in cross_entropy.score(docs, labels).collect():
-            assert np.allclose((r.target_loss, r.background_loss), [loss(words[r.doc_id], k) for k in (0, 1)])
+            background = share * all_pairs[before, word] / max(seen, 1) + (1 - share) * usual
+            tilt = (few[word] + cross_entropy.LEANING * usual) / (n_few + cross_entropy.LEANING) / usual
+            target = few_pairs[before, word] + cross_entropy.PAIR_LEANING * background * tilt
+            out -= np.log((target / (few[before] + cross_entropy.PAIR_LEANING), background))
+        return out / len(words[k])
+
+    want = {k: losses(k) for k in range(len(texts))}
+    for block in (cross_entropy.BLOCK, 1 << 16):
+        monkeypatch.setattr(cross_entropy, "BLOCK", block)
+        rows = cross_entropy.score(docs, labels).collect()
+        assert len(rows) == len(texts)
+        for r in rows:
+            assert np.allclose((r.target_loss, r.background_loss), want[r.doc_id])
+
+
+def test_labelled_texts_gain_nothing_from_their_label(spark):
+    """Made-up texts of one source, a quarter of them labelled good."""
+    rng = np.random.default_rng(8)
+    rows = [(k, " ".join(f"w{int(x)}" for x in rng.zipf(1.3, 200) % 5000)) for k in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(k, 1, 0) for k in range(0, 400, 4)], "doc_id long, quality int, toxic int")
+    scores = {r.doc_id: r.score for r in cross_entropy.score(docs, labels).collect()}
+    labelled, others = (np.array([s for k, s in scores.items() if (k % 4 == 0) == own]) for own in (True, False))
+    assert abs(labelled.mean() - others.mean()) < 0.3 * others.std()
 
 
 def test_odd_rows(spark, corpus, texts, empty):
