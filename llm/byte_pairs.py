@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from llm.flat_text import blocks
 from llm.stages import documents, tokenizer_file
-from llm.token_ids import ChunkEncoder
+from llm.token_ids import BLOCK, ChunkEncoder
 
 #: The split pattern of the rank files, with white space spelled out as Unicode's White_Space.
 _SPACES = r"\x09-\x0d\x20\x85\xa0  -     　"
@@ -134,7 +134,7 @@ def encode(docs: DataFrame, ranks: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = byte_pairs(shipped.value).encoder
         for batch in batches:
-            for first, texts in blocks(batch.column(1)):
+            for first, texts in blocks(batch.column(1), BLOCK):
                 found = encoder(texts)
                 ends = np.concatenate(([0], np.cumsum([len(x) for x in found]))).astype(np.int32)
                 ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found).astype(np.int32)))
@@ -173,7 +173,7 @@ def encode_and_decode(docs: DataFrame, ranks: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = byte_pairs(shipped.value)
         for batch in batches:
-            for first, texts in blocks(batch.column(1), 1 << 20):
+            for first, texts in blocks(batch.column(1), BLOCK):
                 found = [ids.astype(np.int32) for ids in model.encoder(texts)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, len(texts)), pa.array(found, pa.list_(pa.int32())), pa.array(model.decode(found), pa.binary())],

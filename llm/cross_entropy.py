@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,6 +54,18 @@ def distinct_entries(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate((np.zeros(1, np.uint64), found)), which + 1
 
 
+def packed(values: np.ndarray) -> bytes:
+    """Numbers with their first bytes side by side, then their second ones and so on, compressed."""
+    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
+
+
+def unpacked(column: pa.ChunkedArray, kind: str) -> list[np.ndarray]:
+    """The numbers of each row."""
+    size = np.dtype(kind).itemsize
+    flat = (np.frombuffer(zstandard.decompress(x), np.uint8) for x in column.to_pylist())
+    return [np.ascontiguousarray(x.reshape(size, -1).T).view(kind).ravel() for x in flat]
+
+
 def count_block(table: pa.Table, parts: int) -> pa.Table:
     """How often a block has each entry, in good texts and in all: a row for each part of the range of hashes."""
     flat, good = flat_block(table)
@@ -66,19 +79,19 @@ def count_block(table: pa.Table, parts: int) -> pa.Table:
     spans = list(zip(first.tolist(), [*first[1:].tolist(), len(found)]))
     rows = {"part": part[first].astype(np.int64), "block": np.full(len(first), table["block"][0].as_py())}
     for name, values in (("entries", found.astype("<u8")), ("target", counts[0]), ("corpus", counts[1])):
-        rows[name] = pa.array([values[a:b].tobytes() for a, b in spans], pa.binary())
+        rows[name] = pa.array([packed(values[a:b]) for a, b in spans], pa.binary())
     return pa.table(rows)
 
 
 def add_up(table: pa.Table) -> pa.Table:
     """Counts of one part over all blocks, in place of each block's own."""
-    keys, target, corpus = (np.frombuffer(b"".join(table[c].to_pylist()), kind) for c, kind in (("entries", "<u8"), ("target", "<u4"), ("corpus", "<u4")))
-    found, which = np.unique(keys, return_inverse=True)
-    ends = np.cumsum([len(x) // 8 for x in table["entries"].to_pylist()])
+    rows = unpacked(table["entries"], "<u8")
+    found, which = np.unique(np.concatenate(rows), return_inverse=True)
+    ends = np.cumsum([len(x) for x in rows])
     out = {"part": table["part"], "block": table["block"]}
-    for name, n in (("target", target), ("corpus", corpus)):
-        total = np.bincount(which, n, len(found)).astype("<u8")[which]
-        out[name] = pa.array([x.tobytes() for x in np.split(total, ends[:-1])], pa.binary())
+    for name in ("target", "corpus"):
+        total = np.bincount(which, np.concatenate(unpacked(table[name], "<u4")), len(found)).astype("<u8")[which]
+        out[name] = pa.array([packed(x) for x in np.split(total, ends[:-1])], pa.binary())
     return pa.table(out)
 
 
@@ -106,7 +119,7 @@ def measure(table: pa.Table, sums: pa.Table) -> pa.Table:
     keys, text, follows = entries(flat)
     _, which = distinct_entries(keys)
     sums = sums.sort_by("part")
-    known = np.stack([np.frombuffer(b"".join(sums[c].to_pylist()), "<u8") for c in ("target", "corpus")]).astype(float)
+    known = np.stack([np.concatenate(unpacked(sums[c], "<u8")) for c in ("target", "corpus")]).astype(float)
     owner = np.append(text, text[follows])
     _, same, times = np.unique(mix(keys + mix(owner.astype(np.uint64) + np.uint64(1))), return_inverse=True, return_counts=True)
     n = np.bincount(text, minlength=flat.n)

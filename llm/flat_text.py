@@ -1,6 +1,6 @@
 """Texts of an Arrow batch as one flat byte array, with hashes of words, lines and windows.
 
-All functions here are array arithmetic over blocks of a few megabytes, so
+All functions here are array arithmetic over blocks of at most a megabyte, so
 their memory does not depend on the size of a batch or partition; only a
 single text larger than a block gets a block of its own.  Hashes are 64-bit:
 a random value per byte, weighted by powers of an odd base, so the hash of any
@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19
 PIECE_BYTES = 64
 BASE = 0x9E3779B97F4A7C15
 _VALUES = np.random.default_rng(20240101).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)

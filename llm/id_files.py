@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from llm.flat_text import blocks
 from llm.id_coder import BLOCK_IDS, BLOCKS_AT_ONCE, read_blocks, write_blocks
 from llm.stages import documents, tokenizer_file
-from llm.token_ids import library_encoder
+from llm.token_ids import BLOCK, library_encoder
 from menuflow.session import scratch
 
 END_ID = 2
@@ -42,7 +42,7 @@ def write_ids(docs: DataFrame, tokenizer: str, path: str, end_id: int = END_ID)
         held, size = [], 0
         for batch in batches:
             doc_ids = batch.column(0).to_pylist()
-            for first, texts in blocks(batch.column(1)):
+            for first, texts in blocks(batch.column(1), BLOCK):
                 for doc_id, ids in zip(doc_ids[first:], encode(texts)):
                     held.append((doc_id, np.concatenate((ids, end))))
                     size += len(ids) + 1

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from llm.flat_text import blocks
 from llm.stages import documents, settle, tokenizer_file
-from llm.token_ids import library_encoder
+from llm.token_ids import BLOCK, library_encoder
 
 CAPACITY = 4096
 END_ID = 1
@@ -55,7 +55,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_
         end = np.array([end_id], np.uint32)
         for batch in batches:
             doc_ids = batch.column(0).to_pylist()
-            for first, texts in blocks(batch.column(1)):
+            for first, texts in blocks(batch.column(1), BLOCK):
                 rows: list[tuple] = []
                 for doc_id, ids in zip(doc_ids[first:], encode(texts)):
                     ids = np.concatenate((ids, end))

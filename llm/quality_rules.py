@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from llm.flat_text import SPACE, FlatText, blocks, mix, shingles
 from llm.stages import documents, keep_rows
+from llm.token_ids import free_encoders
 
 SAMPLE_ROWS = 2000
 MIN_WORDS = 10
@@ -114,6 +115,7 @@ def order_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: i
     """Positions of ``rules`` by rejections per second on about ``sample_rows`` texts, drawn from the whole table."""
 
     def trial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_encoders()
         for batch in batches:
             for _, texts in blocks(batch.column(0)):
                 measured = Measured(texts)

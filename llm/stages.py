@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from llm.token_ids import library_encoder
+from llm.token_ids import free_encoders
 from menuflow.session import scratch
 
 
@@ -49,7 +49,7 @@ def keep_rows(docs: DataFrame, decide: Callable[[pa.RecordBatch], np.ndarray]) -
     at = [docs.columns.index("doc_id"), docs.columns.index("text")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        library_encoder.cache_clear()
+        free_encoders()
         for batch in batches:
             if batch.num_rows:
                 yield batch.filter(pa.array(decide(batch.select(at))))
