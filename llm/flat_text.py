@@ -11,8 +11,10 @@ by piece.
 
 from __future__ import annotations
 
+import ctypes
 import re
 from collections.abc import Iterator
+from contextlib import suppress
 
 import numpy as np
 import pyarrow as pa
@@ -138,10 +140,18 @@ def once_per_text(keys: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.nd
     return first, times
 
 
+def hand_back() -> None:
+    """Return freed memory to the system, where that can be asked for: workers outlive their tasks."""
+    pa.default_memory_pool().release_unused()
+    with suppress(AttributeError, OSError):
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, list[bytes]]]:
     """Consecutive runs of texts of about ``limit`` bytes, each with its first row; null is an empty text."""
     first, held, size = 0, [], 0
-    for row, text in enumerate(column.cast(pa.large_binary()).to_pylist()):
+    texts = (x for k in range(0, len(column), 256) for x in column.slice(k, 256).cast(pa.large_binary()).to_pylist())
+    for row, text in enumerate(texts):
         text = text or b""
         if held and size + len(text) > limit:
             yield first, held
@@ -150,6 +160,7 @@ def blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, li
         size += len(text) + 1
     if held:
         yield first, held
+    hand_back()
 
 
 _MARK = np.zeros(256, bool)

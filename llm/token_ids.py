@@ -8,14 +8,12 @@ calls the tokenizer only for new ones.
 
 from __future__ import annotations
 
-import ctypes
 from collections.abc import Callable
-from contextlib import suppress
 from functools import lru_cache
 
 import numpy as np
 
-from llm.flat_text import FlatText, pretokens, unusual
+from llm.flat_text import FlatText, hand_back, pretokens, unusual
 
 #: Bytes of text to encode at once: more than elsewhere, as each block looks up its distinct chunks.
 BLOCK = 1 << 20
@@ -99,8 +97,7 @@ def library_encoder(definition: str) -> ChunkEncoder:
 
 
 def free_encoders() -> None:
-    """Drop what this worker kept for tokenizing and hand the memory back to the system, where that can be asked for."""
+    """Drop what this worker kept for tokenizing."""
     if library_encoder.cache_info().currsize:
         library_encoder.cache_clear()
-        with suppress(AttributeError, OSError):
-            ctypes.CDLL(None).malloc_trim(0)
+        hand_back()
