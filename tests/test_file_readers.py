@@ -66,3 +66,19 @@ def test_read_lines_keeps_inner_empty_lines(spark, tmp_path):
     _write(tmp_path, "b.txt", "x\n\n")
     got = sorted((r.line_no, r.line) for r in read_lines(spark, str(tmp_path)).collect())
     assert got == [(1, "x"), (2, "")]
+
+
+def test_read_pages_matches_keys_ignoring_case(spark, tmp_path):
+    """Two made-up files spell a key differently; numbers are bare in one of them, and one record is cut off."""
+    _write(tmp_path, "file1.json", ONE)
+    _write(tmp_path, "file2.json", TWO)
+    declared = "restaurants array<struct<restaurant: struct<R: struct<res_id: bigint>, name: string, switch_to_order_menu: string>>>"
+    want = [(101, "Cafe A", "1"), (102, "B", "0")]
+    for schema in (declared, None):
+        pages = read_pages(spark, str(tmp_path), schema=schema)
+        assert sorted(r.source_file for r in pages.collect()) == ["file1.json"] * 3 + ["file2.json"] * 2
+        rows = pages.selectExpr("inline(restaurants)").selectExpr("int(restaurant.R.res_id)", "restaurant.name", "restaurant.switch_to_order_menu")
+        assert sorted(map(tuple, rows.collect())) == want
+    _write(tmp_path, "pretty_1.json", PRETTY.split("}\n{")[0] + "}")
+    pretty = read_pages(spark, str(tmp_path), schema=declared, pattern="pretty*", multi_line=True)
+    assert pretty.selectExpr("restaurants[0].restaurant.R.res_id AS id").first().id == 103
