@@ -48,7 +48,7 @@ def is_plausible_coordinate(longitude: Column, latitude: Column) -> Column:
 
 
 # A plain decimal number: optional sign, digits, optional fraction.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def decimal_value(text: Column) -> Column:

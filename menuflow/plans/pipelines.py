@@ -35,10 +35,10 @@ from menuflow.layout import (
     listing_schema,
     run_log_schema,
 )
-from menuflow.plans.inbox import corrupt_records_per_file, text_listings
 from menuflow.plans.listings import DEFAULT_RUN_TS, extract_rows
 from menuflow.sources.delimited import hive_text_fields, read_header_csv, read_tsv, write_tsv
 from menuflow.session import ensure_checkpoint_dir
+from menuflow.sources.json_text import inbox_rows
 from menuflow.warehouse.audit import record_run
 from menuflow.warehouse.tables import append, create_table, drop_tables, overwrite, overwrite_partitions
 
@@ -311,17 +311,23 @@ def text_extract_job(
     """The extract run on raw JSON inbox lines: typed flat listings written as TSV.
 
     The run's corrupt-record count per file is appended to ``report_table``
-    under the run's stamp, and the run is audited.  Returns the typed rows.
+    under the run's stamp, and the run is audited.  Returns the typed rows.  Each
+    text is parsed once: the rows are kept in the shared folder, and the files,
+    the report and the result are taken from there.
     """
-    rows = text_listings(lines).select(*conform_columns(), "source_file")
     create_table(spark, report_table, corrupt_report_schema())
+    ensure_checkpoint_dir(spark)
+    done: dict[str, DataFrame] = {}
 
     def work() -> None:
-        write_tsv(rows, output)
-        report = corrupt_records_per_file(lines).select(
-            stamp_after(run_ts, F.lit(0)).alias("run_stamp"), "source_file", "corrupt_records"
+        parsed = inbox_rows(lines, order=("line_no", "line_id"))
+        parsed = parsed.select(*conform_columns(), "source_file", "position", F.col("corrupt").isNotNull().alias("is_corrupt")).checkpoint()
+        done["rows"] = parsed.where(F.col("position").isNotNull()).select(*LISTING_COLUMNS, "source_file")
+        write_tsv(done["rows"], output)
+        report = parsed.groupBy(stamp_after(run_ts, F.lit(0)).alias("run_stamp"), "source_file").agg(
+            F.count_if("is_corrupt").alias("corrupt_records")
         )
         append(report, report_table)
 
     _audited(spark, audit_table, EXTRACT_STEP, command, work)
-    return rows
+    return done["rows"]

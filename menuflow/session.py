@@ -65,3 +65,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def scratch(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path for one job run under the shared folder."""
     return f"{shared_root(spark)}/menuflow/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in whatever store ``path`` names."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)

@@ -14,7 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from menuflow.session import scratch
+from menuflow.session import path_exists, scratch
+
+#: Table property by which other engines, too, know that dropping an external table removes its files.
+PURGE_FLAG = "external.table.purge"
 
 
 def new_database(spark: SparkSession, prefix: str = "menuflow", location: str | None = None) -> str:
@@ -37,15 +40,19 @@ def create_table(
     location: str | None = None,
     fmt: str = "parquet",
     options: dict[str, str] | None = None,
+    purge: bool = False,
 ) -> None:
-    """Create ``table`` if absent; managed unless a ``location`` is given."""
+    """Create ``table`` if absent; managed unless a ``location`` is given.
+
+    ``purge`` flags a table with a location of its own to lose its rows when it is dropped.
+    """
     parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
     loc = f" LOCATION '{location}'" if location else ""
-    opts = ""
+    opts, flag = "", f" TBLPROPERTIES ('{PURGE_FLAG}' = 'true')" if purge else ""
     if options:
         opts = " OPTIONS (" + ", ".join(f"'{k}' '{v}'" for k, v in options.items()) + ")"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({_ddl(schema)}) USING {fmt}{opts}{parts}{loc}")
-    if partition_by and location:
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({_ddl(schema)}) USING {fmt}{opts}{parts}{loc}{flag}")
+    if partition_by and location and path_exists(spark, location):
         spark.catalog.recoverPartitions(table)
 
 
@@ -87,11 +94,28 @@ def set_location(spark: SparkSession, table: str, location: str) -> None:
 
 
 def drop_tables(spark: SparkSession, tables: Sequence[str]) -> None:
-    """Drop tables if present; managed tables lose their files, external ones keep them."""
+    """Drop tables if present, so dropping again changes nothing.
+
+    Spark deletes the files of managed tables, wherever they lie.  An external
+    table keeps its files unless it is flagged for purge: then it is overwritten
+    with no rows first, which removes the files of all its partitions.
+    """
     for table in tables:
+        if not spark.catalog.tableExists(table):
+            continue
+        if _is_purged(spark, table):
+            overwrite(spark.createDataFrame([], spark.table(table).schema), table)
         spark.sql(f"DROP TABLE IF EXISTS {table}")
 
 
+def _is_purged(spark: SparkSession, table: str) -> bool:
+    """Whether an external table is flagged to lose its rows when it is dropped."""
+    if spark.catalog.getTable(table).tableType != "EXTERNAL":
+        return False
+    flags = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+    return flags.get(PURGE_FLAG, "").lower() == "true"
+
+
 @contextmanager
 def session_setting(spark: SparkSession, key: str, value: str):
     old = spark.conf.get(key, None)

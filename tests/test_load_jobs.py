@@ -14,7 +14,7 @@ from menuflow.plans import listings_sql as S
 from menuflow.plans import pipelines as P
 from menuflow.session import scratch
 from menuflow.sources.delimited import read_tsv, write_tsv
-from menuflow.warehouse.tables import create_table, new_database, overwrite_partitions
+from menuflow.warehouse.tables import create_table, drop_tables, new_database
 from tests.compare import assert_same
 
 
@@ -97,8 +97,6 @@ def test_refresh_countries_from_header_csv(spark, wh, tmp_path):
 
 def test_reset_drops_everything(spark, wh):
     P.publish(_rows(spark, [(1, 1, "20240101_000000")]), wh)
-    from menuflow.warehouse.tables import drop_tables
-
     drop_tables(spark, wh.all_tables())
     P.ensure_tables(spark, wh)
     assert spark.table(wh.listings).count() == 0 and spark.table(wh.raw).count() == 0
@@ -169,3 +167,18 @@ def test_load_reads_the_files_the_extract_wrote(spark, sf_tiny, wh):
     want = P.typed_extract(rows).select(published.columns)
     assert published.count() > 0
     assert published.exceptAll(want).isEmpty() and want.exceptAll(published).isEmpty()
+
+
+def test_drop_purges_only_flagged_external_tables(spark):
+    db = new_database(spark, "drop")
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "id int, part string")
+    paths = {}
+    for name, purge in (("kept", False), ("purged", True)):
+        paths[name] = scratch(spark, name)
+        create_table(spark, f"{db}.{name}", rows.schema, partition_by=["part"], location=paths[name], purge=purge)
+        rows.write.insertInto(f"{db}.{name}")
+    for _ in range(2):
+        drop_tables(spark, [f"{db}.kept", f"{db}.purged", f"{db}.never_made"])
+    assert not spark.catalog.listTables(db)
+    left = {name: spark.read.schema("id int").option("recursiveFileLookup", "true").parquet(path).count() for name, path in paths.items()}
+    assert left == {"kept": 2, "purged": 0}
