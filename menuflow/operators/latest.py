@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from menuflow.layout import LISTING_COLUMNS
+
 
 def latest_by_key(df: DataFrame, key: str, order: Sequence[Column], columns: Sequence[str] | None = None) -> DataFrame:
     """One row per non-NULL ``key``: the row with the greatest ``order`` tuple.
@@ -37,3 +39,14 @@ def latest_by_key(df: DataFrame, key: str, order: Sequence[Column], columns: Seq
 def newest_listing_order() -> list[Column]:
     """Latest fetch first; ties to the larger page id, then the smaller position."""
     return [F.col("fetched_at"), F.col("page_id"), -F.col("position")]
+
+
+CURRENT_COLUMNS = [*LISTING_COLUMNS, "fetched_at", "page_id", "position"]
+
+
+def merge_current(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Newest listing per res_id over a table of current listings and a batch of typed rows."""
+    rows = batch.select(*CURRENT_COLUMNS)
+    if current is not None:
+        rows = current.select(*CURRENT_COLUMNS).unionByName(rows)
+    return latest_by_key(rows, "res_id", newest_listing_order(), columns=CURRENT_COLUMNS)

@@ -18,12 +18,13 @@ from menuflow.functions.typing import conform_columns
 from menuflow.functions.text import city_key, collapsed_key, cuisine_list, decimal_value, is_plausible_coordinate, strip_outer
 from menuflow.layout import LISTING_COLUMNS, NUMERIC_COLUMNS, listing_schema
 from menuflow.operators.flatten import all_null_listing, explode_listings, flatten_pages, listing_text_columns, pluck, typed_listings
-from menuflow.operators.latest import latest_by_key, newest_listing_order
+from menuflow.operators.latest import latest_by_key, merge_current, newest_listing_order
 from menuflow.operators.ordinals import value_ordinals
 from menuflow.session import ensure_checkpoint_dir, scratch
 from menuflow.sources.delimited import read_tsv, write_tsv
 from menuflow.sources.tables import country_codes, listing_pages
 from menuflow.warehouse.tables import new_database
+from menuflow.warehouse.versions import list_versions, merge_keyed, read_keyed
 
 # Run time used for the batch stamps of the extract job in these queries.
 DEFAULT_RUN_TS = dt.datetime(2024, 1, 5, 9, 0, 0)
@@ -116,9 +117,22 @@ def array_field_pluck(spark: SparkSession, folder: str) -> DataFrame:
     return pages.select("page_id", pluck(F.col("restaurants"), "restaurant", "R", "res_id").alias("res_ids"))
 
 
+def update_current_table(pages: DataFrame, root: str) -> DataFrame:
+    """Merge a batch of pages into the table of current listings at ``root`` and return the table.
+
+    The newest fetch wins, whatever the order of the batches.  Only the parts of
+    the table that hold restaurants of the batch are rewritten.
+    """
+    spark = pages.sparkSession
+    done = list_versions(spark, root)
+    merge_keyed(typed_listings(pages, keep=("page_id", "fetched_at")), root, done[-1] + 1 if done else 0, "res_id", merge_current)
+    current = read_keyed(spark, root)
+    return current_listings(pages.limit(0)) if current is None else current.select(*LISTING_COLUMNS, "fetched_at")
+
+
 def latest_listing_per_restaurant(spark: SparkSession, folder: str) -> DataFrame:
-    """The current-listings view: newest listing per res_id."""
-    return current_listings(listing_pages(spark, folder))
+    """The newest listing of every restaurant, merged into a fresh table of current listings."""
+    return update_current_table(listing_pages(spark, folder), scratch(spark, "current-listings"))
 
 
 def listings_with_country(spark: SparkSession, folder: str) -> DataFrame:
