@@ -125,7 +125,8 @@ def update_current_table(pages: DataFrame, root: str) -> DataFrame:
     """
     spark = pages.sparkSession
     done = list_versions(spark, root)
-    merge_keyed(typed_listings(pages, keep=("page_id", "fetched_at")), root, done[-1] + 1 if done else 0, "res_id", merge_current)
+    newest = merge_current(None, typed_listings(pages, keep=("page_id", "fetched_at")))
+    merge_keyed(newest, root, done[-1] + 1 if done else 0, "res_id", merge_current)
     current = read_keyed(spark, root)
     return current_listings(pages.limit(0)) if current is None else current.select(*LISTING_COLUMNS, "fetched_at")
 
