@@ -141,7 +141,10 @@ def once_per_text(keys: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def hand_back() -> None:
-    """Return freed memory to the system, where that can be asked for: workers outlive their tasks."""
+    """Return freed memory to the system, where that can be asked for.
+
+    Workers outlive their tasks, so tasks that need much memory end with this; it is too slow for every batch.
+    """
     pa.default_memory_pool().release_unused()
     with suppress(AttributeError, OSError):
         ctypes.CDLL(None).malloc_trim(0)
@@ -160,7 +163,6 @@ def blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, li
         size += len(text) + 1
     if held:
         yield first, held
-    hand_back()
 
 
 _MARK = np.zeros(256, bool)

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from llm.flat_text import FlatText, blocks, mix, once_per_text, places
+from llm.flat_text import FlatText, blocks, hand_back, mix, once_per_text, places
 from llm.stages import documents, keep_rows
 
 BUCKETS = 1 << 14
@@ -79,6 +79,7 @@ def fit(docs: DataFrame, good: DataFrame) -> np.ndarray:
                 total[0] += np.bincount(bucket, minlength=BUCKETS)
                 total[1] += np.bincount(bucket[chosen[first + owner]], minlength=BUCKETS)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(BUCKETS)), pa.array(total[0]), pa.array(total[1])], names=["bucket", "corpus", "target"])
+        hand_back()
 
     marked = docs.select("doc_id", "text").join(F.broadcast(good), "doc_id", "left").select("text", "good")
     counts = np.zeros((2, BUCKETS))
@@ -122,6 +123,7 @@ def texts_with(docs: DataFrame, known: np.ndarray | None = None) -> DataFrame:
                     words, text = words[listed], text[listed]
                 found, n = np.unique(words[once_per_text(words, text)[0]], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["word", "n"])
+        hand_back()
 
     return docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 

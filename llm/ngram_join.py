@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from llm.flat_text import FlatText, blocks, mix, shingles
+from llm.flat_text import FlatText, blocks, hand_back, mix, shingles
 from llm.stages import documents, settle
 from menuflow.operators.components import connected_components
 
@@ -67,6 +67,7 @@ def frequent_shingles(docs: DataFrame, most: int = FREQUENT) -> np.ndarray:
             found, times = np.unique(np.concatenate([*sets, np.zeros(0, np.uint64)]), return_counts=True)
             often = times >= 2
             yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(times[often])], names=["shingle", "n"])
+        hand_back()
 
     top = (
         docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
@@ -96,6 +97,7 @@ def signatures(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
                      pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(rare)))],
                     names=["doc_id", "n_shingles", "set_key", "rarest"],
                 )
+        hand_back()
 
     return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, n_shingles long, set_key long, rarest array<long>")
 

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from llm.flat_text import hand_back
 from llm.token_ids import free_encoders
 from menuflow.session import scratch
 
@@ -53,5 +54,6 @@ def keep_rows(docs: DataFrame, decide: Callable[[pa.RecordBatch], np.ndarray]) -
         for batch in batches:
             if batch.num_rows:
                 yield batch.filter(pa.array(decide(batch.select(at))))
+        hand_back()
 
     return docs.mapInArrow(run, docs.schema)
