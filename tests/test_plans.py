@@ -7,6 +7,7 @@ import io
 
 import pytest
 
+from menuflow.operators.latest import merge_current
 from menuflow.plans import analysis, extracts, inbox, listings, runs
 
 
@@ -18,7 +19,8 @@ def _plan(df) -> str:
 
 
 def test_newest_listing_combines_before_the_shuffle(spark, sf_tiny):
-    plan = _plan(listings.latest_listing_per_restaurant(spark, sf_tiny))
+    rows = listings.typed_listings(listings.listing_pages(spark, sf_tiny), keep=("page_id", "fetched_at"))
+    plan = _plan(merge_current(None, rows))
     partial = plan.index("partial_max")
     exchange = plan.index("Exchange hashpartitioning(res_id")
     # The plan prints top-down: the partial aggregate sits below (after) the exchange.
