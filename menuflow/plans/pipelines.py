@@ -37,7 +37,7 @@ from menuflow.layout import (
 )
 from menuflow.plans.listings import DEFAULT_RUN_TS, extract_rows
 from menuflow.sources.delimited import hive_text_fields, read_header_csv, read_tsv, write_tsv
-from menuflow.session import ensure_checkpoint_dir
+from menuflow.session import ensure_checkpoint_dir, settle
 from menuflow.sources.json_text import inbox_rows
 from menuflow.warehouse.audit import record_run
 from menuflow.warehouse.tables import append, create_table, drop_tables, overwrite, overwrite_partitions
@@ -125,8 +125,8 @@ def extract_job(
     stamp, replacing the previous extract; ``read_extract`` reads it for
     loading.  Returns the extract rows (20 text columns,
     ``source_file``, ``filedate``); with ``materialize`` they are first
-    checkpointed to the shared folder, so a following load reads them
-    instead of flattening the pages again.
+    kept in the shared folder, gathered by stamp, so a following load reads
+    them instead of flattening the pages again and moves no row.
     """
     done: dict[str, DataFrame] = {}
 
@@ -134,9 +134,8 @@ def extract_job(
         # Building the rows runs jobs (file ranks), so it belongs to the audited work.
         written = extract_rows(pages, run_ts)
         if materialize:
-            ensure_checkpoint_dir(spark)
-            written = written.checkpoint()
-        write_tsv(written, output, partition_by=PARTITION_COLUMN)
+            written = settle(_by_stamp(written), "stamped-rows")
+        write_tsv(written, output, partition_by=PARTITION_COLUMN, gathered=materialize)
         done["rows"] = written
 
     _audited(spark, audit_table, EXTRACT_STEP, command, work)
@@ -180,22 +179,27 @@ def claim_stamps(batch: DataFrame, wh: Warehouse) -> DataFrame:
     return own.join(known, ["source_file", PARTITION_COLUMN], "left_anti")
 
 
-def publish(batch: DataFrame, wh: Warehouse, materialize: bool = True) -> DataFrame:
+def _by_stamp(rows: DataFrame) -> DataFrame:
+    """The rows of one stamp in one task or a few."""
+    return rows.hint("rebalance", F.col(PARTITION_COLUMN))
+
+
+def publish(batch: DataFrame, wh: Warehouse, materialize: bool = True, gathered: bool = False) -> DataFrame:
     """Append raw rows and replace the batch's partitions; return the rejected files.
 
     Rows whose stamp is not 8 digits, underscore, 6 digits are rejected, so a
     file loaded twice under a ``_copy_1`` name loads nothing.  A stamp that
     belongs to other files is refused before anything is written.  The batch
-    feeds three writes, so unless it is already materialized it is first
-    checkpointed to the shared folder and computed once.
+    feeds three writes, so unless it is already materialized by stamp it is first
+    kept in the shared folder and computed once.  Rows move between tasks at most
+    once: not if they are ``gathered``, as in files written by stamp.
     """
     if materialize:
-        ensure_checkpoint_dir(batch.sparkSession)
-        batch = batch.checkpoint()
+        batch = settle(batch if gathered else _by_stamp(batch), "batch")
     well_formed = F.coalesce(F.col(PARTITION_COLUMN).rlike(STAMP_TEXT), F.lit(False))
     append(claim_stamps(batch.where(well_formed), wh), wh.stamp_files)
     append(batch.where(well_formed).select(*LISTING_COLUMNS, "source_file"), wh.raw)
-    overwrite_partitions(batch.where(well_formed).select(*LISTING_COLUMNS, PARTITION_COLUMN), wh.listings)
+    overwrite_partitions(batch.where(well_formed).select(*LISTING_COLUMNS, PARTITION_COLUMN), wh.listings, gathered=True)
     rejected = batch.where(~well_formed).select("source_file", PARTITION_COLUMN).distinct()
     append(rejected, wh.rejected)
     return rejected
@@ -208,6 +212,7 @@ def load_job(
     wh: Warehouse,
     command: str | None = None,
     materialize: bool = True,
+    gathered: bool = False,
 ) -> DataFrame:
     """Refresh the lookup, append raw rows, publish partitions and record the run.
 
@@ -220,7 +225,7 @@ def load_job(
 
     def work() -> None:
         refresh_countries(spark, wh.countries, country_csv)
-        publish(batch, wh, materialize)
+        publish(batch, wh, materialize, gathered)
 
     _audited(spark, wh.audit, LOAD_STEP, command, work)
     return spark.table(wh.listings)

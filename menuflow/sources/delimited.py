@@ -143,14 +143,15 @@ QUOTED_TSV_OPTIONS = {
 _EMPTY = "\ue000\ue001\ue000"
 
 
-def write_tsv(df: DataFrame, path: str, mode: str = "overwrite", partition_by: str | None = None) -> None:
+def write_tsv(df: DataFrame, path: str, mode: str = "overwrite", partition_by: str | None = None, gathered: bool = False) -> None:
     """Write headerless tab-separated files in the quoted dialect.
 
     Mode ``append`` keeps the files already there.  With ``partition_by``,
-    each value of that column gets a folder with a few files.
+    each value of that column gets a folder with a few files; rows are gathered
+    by it first, unless they are ``gathered`` already.
     """
     folders = [partition_by] if partition_by else []
-    if folders:
+    if folders and not gathered:
         df = df.hint("rebalance", F.col(partition_by))
     df.write.mode(mode).partitionBy(*folders).options(**QUOTED_TSV_OPTIONS).csv(path)
 

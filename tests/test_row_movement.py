@@ -2,9 +2,28 @@
 
 from __future__ import annotations
 
+import pytest
+
+from menuflow.plans import pipelines as P
 from menuflow.plans.listings import extract_rows
-from menuflow.sources.tables import listing_pages
-from menuflow.warehouse.tables import session_setting
+from menuflow.session import scratch
+from menuflow.sources.tables import country_codes, listing_pages
+from menuflow.warehouse.tables import new_database, session_setting
+
+
+@pytest.fixture
+def gatherings(spark, monkeypatch):
+    """The columns by which whole rows were gathered during a test."""
+    kind, found = type(spark.range(1)), []
+    hint = kind.hint
+    monkeypatch.setattr(kind, "hint", lambda self, name, *by: found.append(name) or hint(self, name, *by))
+    return found
+
+
+def country_csv(spark, folder):
+    path = scratch(spark, "countries")
+    country_codes(spark, folder).write.option("header", "true").csv(path)
+    return path
 
 
 def test_ranks_of_files_are_sent_to_the_rows(spark, sf_tiny):
@@ -13,3 +32,9 @@ def test_ranks_of_files_are_sent_to_the_rows(spark, sf_tiny):
     tree = stamped.splitlines()
     top = next(line for line in tree if "Join" in line)
     assert "BroadcastHashJoin" in top and "source_file" in top
+
+
+def test_full_refresh_gathers_rows_by_stamp_once(spark, sf_tiny, gatherings):
+    wh = P.Warehouse(new_database(spark, "moves"))
+    P.full_refresh(spark, listing_pages(spark, sf_tiny), country_csv(spark, sf_tiny), wh, scratch(spark, "extract"))
+    assert gatherings.count("rebalance") == 1
