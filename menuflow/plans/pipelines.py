@@ -35,9 +35,10 @@ from menuflow.layout import (
     listing_schema,
     run_log_schema,
 )
+from menuflow.operators.ordinals import SENT_WHOLE
 from menuflow.plans.listings import DEFAULT_RUN_TS, extract_rows
 from menuflow.sources.delimited import hive_text_fields, read_header_csv, read_tsv, write_tsv
-from menuflow.session import ensure_checkpoint_dir, settle
+from menuflow.session import ensure_checkpoint_dir, sent_whole, settle
 from menuflow.sources.json_text import inbox_rows
 from menuflow.warehouse.audit import record_run
 from menuflow.warehouse.tables import append, create_table, drop_tables, overwrite, overwrite_partitions
@@ -265,13 +266,13 @@ def monthly_backfill(spark: SparkSession, pages: DataFrame, country_csv: str, wh
     arrived = F.date_from_unix_date(F.floor(F.unix_seconds(F.max("arrived_at")) / 86400).cast("int"))
     months = pages.groupBy("source_file").agg(F.date_format(arrived, "yyyy-MM").alias("_month"))
     by_month = f"{output}/pages"
-    pages.join(months, "source_file").write.partitionBy("_month").parquet(by_month)
+    pages.join(sent_whole(months, SENT_WHOLE), "source_file").write.partitionBy("_month").parquet(by_month)
     dealt = spark.read.schema(T.StructType([*pages.schema.fields, T.StructField("_month", T.StringType())])).parquet(by_month)
     for row in dealt.select("_month").distinct().orderBy("_month").collect():
         run_ts = dt.datetime.strptime(row["_month"], "%Y-%m").replace(hour=9)
         extract = f"{output}/extract-{row['_month']}"
         extract_job(spark, dealt.where(F.col("_month") == row["_month"]), extract, wh.audit, run_ts)
-        load_job(spark, read_extract(spark, extract), country_csv, wh)
+        load_job(spark, read_extract(spark, extract), country_csv, wh, gathered=True)
     return spark.table(wh.listings)
 
 

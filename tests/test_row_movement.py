@@ -38,3 +38,10 @@ def test_full_refresh_gathers_rows_by_stamp_once(spark, sf_tiny, gatherings):
     wh = P.Warehouse(new_database(spark, "moves"))
     P.full_refresh(spark, listing_pages(spark, sf_tiny), country_csv(spark, sf_tiny), wh, scratch(spark, "extract"))
     assert gatherings.count("rebalance") == 1
+
+
+def test_monthly_loads_take_the_rows_as_the_extract_left_them(spark, sf_tiny, gatherings):
+    wh = P.Warehouse(new_database(spark, "moves"))
+    P.monthly_backfill(spark, listing_pages(spark, sf_tiny), country_csv(spark, sf_tiny), wh, scratch(spark, "months"))
+    runs = spark.table(wh.audit).where("job_status = 'SUCCESS'").count()
+    assert runs and gatherings.count("rebalance") == runs // 2
