@@ -54,3 +54,9 @@ DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 def decimal_value(text: Column) -> Column:
     """Decimal text as double; NULL if it is not a plain decimal number."""
     return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
+
+
+def row_digest(*columns: str) -> Column:
+    """16 bytes that stand for the values of ``columns``, nested ones included: equal only for equal values."""
+    options = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    return F.unhex(F.md5(F.to_json(F.struct(*columns), options)))

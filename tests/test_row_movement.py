@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from menuflow.functions.text import row_digest
 from menuflow.plans import pipelines as P
-from menuflow.plans.listings import extract_rows
+from menuflow.plans.listings import extract_rows, repeated_pages
 from menuflow.session import scratch
 from menuflow.sources.tables import country_codes, listing_pages
 from menuflow.warehouse.tables import new_database, session_setting
@@ -45,3 +46,24 @@ def test_monthly_loads_take_the_rows_as_the_extract_left_them(spark, sf_tiny, ga
     P.monthly_backfill(spark, listing_pages(spark, sf_tiny), country_csv(spark, sf_tiny), wh, scratch(spark, "months"))
     runs = spark.table(wh.audit).where("job_status = 'SUCCESS'").count()
     assert runs and gatherings.count("rebalance") == runs // 2
+
+
+def test_repeated_pages_are_found_without_a_join_of_pages(spark, sf_tiny):
+    assert "Join" not in repeated_pages(spark, sf_tiny)._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_digests_differ_where_values_do(spark):
+    rows = spark.sql(
+        """SELECT * FROM VALUES
+        (array(struct('a' AS x, 'b' AS y)), TIMESTAMP '2024-01-01 00:00:00.000001', ''),
+        (array(struct('a' AS x, 'b' AS y)), TIMESTAMP '2024-01-01 00:00:00.000002', ''),
+        (array(struct('a' AS x, NULL AS y)), TIMESTAMP '2024-01-01 00:00:00.000001', ''),
+        (array(struct(NULL AS x, 'a' AS y)), TIMESTAMP '2024-01-01 00:00:00.000001', ''),
+        (array(NULL), TIMESTAMP '2024-01-01 00:00:00.000001', ''),
+        (array(struct(NULL AS x, NULL AS y)), TIMESTAMP '2024-01-01 00:00:00.000001', ''),
+        (array(), TIMESTAMP '2024-01-01 00:00:00.000001', ''),
+        (NULL, TIMESTAMP '2024-01-01 00:00:00.000001', ''),
+        (NULL, TIMESTAMP '2024-01-01 00:00:00.000001', NULL) AS t(a, b, c)"""
+    )
+    digests = rows.unionAll(rows).select(row_digest("a", "b", "c").alias("d"))
+    assert digests.distinct().count() == 9 and digests.count() == 18
