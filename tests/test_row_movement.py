@@ -9,6 +9,7 @@ from menuflow.plans import pipelines as P
 from menuflow.plans.listings import extract_rows, repeated_pages
 from menuflow.session import scratch
 from menuflow.sources.tables import country_codes, listing_pages
+from menuflow.streaming.inbox import city_day_counts
 from menuflow.warehouse.tables import new_database, session_setting
 
 
@@ -67,3 +68,8 @@ def test_digests_differ_where_values_do(spark):
     )
     digests = rows.unionAll(rows).select(row_digest("a", "b", "c").alias("d"))
     assert digests.distinct().count() == 9 and digests.count() == 18
+
+
+def test_listings_stay_where_they_are_while_copies_of_pages_are_dropped(spark, sf_tiny):
+    plan = city_day_counts(listing_pages(spark, sf_tiny))._jdf.queryExecution().optimizedPlan().toString()
+    assert "first(n" in plan and "first(restaurants" not in plan
