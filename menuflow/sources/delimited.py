@@ -143,8 +143,10 @@ QUOTED_TSV_OPTIONS = {
 _EMPTY = "\ue000\ue001\ue000"
 
 
-def write_tsv(df: DataFrame, path: str, mode: str = "overwrite", partition_by: str | None = None, gathered: bool = False) -> None:
-    """Write headerless tab-separated files in the quoted dialect.
+def write_tsv(
+    df: DataFrame, path: str, mode: str = "overwrite", partition_by: str | None = None, gathered: bool = False, compression: str = "gzip"
+) -> None:
+    """Write headerless tab-separated files in the quoted dialect, gzipped unless ``compression`` says otherwise.
 
     Mode ``append`` keeps the files already there.  With ``partition_by``,
     each value of that column gets a folder with a few files; rows are gathered
@@ -153,7 +155,7 @@ def write_tsv(df: DataFrame, path: str, mode: str = "overwrite", partition_by: s
     folders = [partition_by] if partition_by else []
     if folders and not gathered:
         df = df.hint("rebalance", F.col(partition_by))
-    df.write.mode(mode).partitionBy(*folders).options(**QUOTED_TSV_OPTIONS).csv(path)
+    df.write.mode(mode).partitionBy(*folders).options(**QUOTED_TSV_OPTIONS).csv(path, compression=compression)
 
 
 def read_tsv(spark: SparkSession, path: str, schema) -> DataFrame:

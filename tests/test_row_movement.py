@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import gzip
+
 import pytest
 
 from menuflow.functions.text import row_digest
 from menuflow.plans import pipelines as P
 from menuflow.plans.listings import extract_rows, repeated_pages
 from menuflow.session import scratch
+from menuflow.sources.delimited import write_tsv
 from menuflow.sources.tables import country_codes, listing_pages
 from menuflow.streaming.inbox import city_day_counts
 from menuflow.warehouse.tables import new_database, session_setting
@@ -73,3 +76,9 @@ def test_digests_differ_where_values_do(spark):
 def test_listings_stay_where_they_are_while_copies_of_pages_are_dropped(spark, sf_tiny):
     plan = city_day_counts(listing_pages(spark, sf_tiny))._jdf.queryExecution().optimizedPlan().toString()
     assert "first(n" in plan and "first(restaurants" not in plan
+
+
+def test_extract_files_are_gzipped_text(spark, tmp_path):
+    write_tsv(spark.createDataFrame([("a", None, "b c")], "x string, y string, z string").coalesce(1), str(tmp_path / "out"))
+    (file,) = (tmp_path / "out").glob("part-*")
+    assert gzip.decompress(file.read_bytes()) == b"a\t\tb c\n"
