@@ -50,3 +50,21 @@ def merge_current(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     if current is not None:
         rows = current.select(*CURRENT_COLUMNS).unionByName(rows)
     return latest_by_key(rows, "res_id", newest_listing_order(), columns=CURRENT_COLUMNS)
+
+
+def merge_newest(current: DataFrame | None, newest: DataFrame) -> DataFrame:
+    """Newest listing per res_id of two tables that hold one row per res_id each.
+
+    They are joined, so a ``newest`` that is already partitioned by res_id stays
+    where it is and only ``current`` moves.
+    """
+    if current is None:
+        return newest.select(*CURRENT_COLUMNS)
+    sides = [rows.select("res_id", F.struct(*CURRENT_COLUMNS).alias(name)) for rows, name in ((current, "_old"), (newest, "_new"))]
+
+    def ranked(row: str) -> Column:
+        order = [F.col(row).getField("fetched_at"), F.col(row).getField("page_id"), -F.col(row).getField("position")]
+        return F.when(F.col(row).isNotNull(), F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], F.col(row).alias("_row")))
+
+    best = sides[0].join(sides[1], "res_id", "full").select(F.greatest(ranked("_old"), ranked("_new")).alias("_best"))
+    return best.select("_best._row.*")

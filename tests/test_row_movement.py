@@ -7,6 +7,8 @@ import gzip
 import pytest
 
 from menuflow.functions.text import row_digest
+from menuflow.operators.flatten import typed_listings
+from menuflow.operators.latest import merge_current, merge_newest
 from menuflow.plans import pipelines as P
 from menuflow.plans.listings import extract_rows, repeated_pages
 from menuflow.session import scratch
@@ -78,6 +80,16 @@ def test_listings_stay_where_they_are_while_copies_of_pages_are_dropped(spark, s
     assert "first(n" in plan and "first(restaurants" not in plan
 
 
+def test_a_merge_moves_only_the_stored_listings(spark, sf_tiny):
+    rows = typed_listings(listing_pages(spark, sf_tiny), keep=("page_id", "fetched_at"))
+    old, new = (merge_current(None, rows.where(f"page_id % 3 <> {k}")) for k in (0, 1))
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        merged = merge_newest(spark.createDataFrame(old.collect(), old.schema), new)
+        plan = merged._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning(res_id") == 2  # the stored rows, and the new ones when reduced to one a restaurant
+        assert sorted(map(str, merged.collect())) == sorted(map(str, merge_current(old, new).collect()))
+
+
 def test_extract_files_are_gzipped_text(spark, tmp_path):
     write_tsv(spark.createDataFrame([("a", None, "b c")], "x string, y string, z string").coalesce(1), str(tmp_path / "out"))
     (file,) = (tmp_path / "out").glob("part-*")
