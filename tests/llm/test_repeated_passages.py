@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from corpus_pipeline import cut_repeated_passages
@@ -65,6 +66,17 @@ def test_empty_table(empty):
     assert repeated_passages.remove_repeats(empty).collect() == []
 
 
+def test_suffix_array_finds_windows_that_phrases_share():
+    rng = np.random.default_rng(3)
+    for _ in range(50):
+        size = rng.integers(4, 12, rng.integers(1, 12))
+        words = rng.integers(-2, 2, size.sum())
+        begin = np.cumsum(size) - size
+        starts = [k for b, n in zip(begin, size) for k in range(b, b + n - 3)]
+        times = Counter(tuple(words[k : k + 4]) for k in starts)
+        assert repeated_word_runs.repeated_starts(words, size, 4).tolist() == [k for k in starts if times[tuple(words[k : k + 4])] > 1]
+
+
 def test_word_runs_against_all_windows(spark, corpus):
     rng = random.Random(5)
     shared = [" ".join(rng.choices("abcdefghijklmnop", k=k)) for k in (6, 7, 8, 12, 30)]
@@ -85,6 +97,16 @@ def test_word_runs_against_all_windows(spark, corpus):
         assert want and {r.doc_id: r.kept for r in repeated_word_runs.remove_repeated_runs(docs, length).collect()} == want
 
 
+def test_triggers_with_many_phrases_are_compared_by_window(spark, monkeypatch):
+    rng = random.Random(8)
+    shared = " ".join(f"w{k}" for k in range(24))
+    made = [f"{' '.join(rng.choices('abc', k=5))} {shared} {' '.join(rng.choices('de', k=3))}" for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")
+    want = {r.doc_id: r.kept for r in repeated_word_runs.remove_repeated_runs(docs, 26).collect()}
+    monkeypatch.setattr(repeated_word_runs, "MOST_PHRASES", 2)
+    assert want and {r.doc_id: r.kept for r in repeated_word_runs.remove_repeated_runs(docs, 26).collect()} == want
+
+
 def test_stage_cuts_short_passages_of_more_than_50_words(spark):
     long, short = (" ".join(f"{c}{k}" for k in range(n)) for c, n in (("a", 51), ("b", 50)))
     assert len(long) < 400
