@@ -183,12 +183,15 @@ def claim_stamps(batch: DataFrame, wh: Warehouse) -> DataFrame:
 def _by_stamp(rows: DataFrame) -> DataFrame:
     """The rows of one stamp in one task or a few.
 
-    Texts move as one JSON array per row, which is smaller than many columns.
+    Texts move as one JSON array per row, which is smaller than many columns;
+    rows with bytes that are not UTF-8 move as they are, since JSON would change them.
     """
     texts = [f.name for f in rows.schema.fields if f.dataType == T.StringType() and f.name != PARTITION_COLUMN]
     others = [c for c in rows.columns if c not in texts]
-    moved = rows.select(*others, F.to_json(F.array(*texts)).alias("_texts")).hint("rebalance", F.col(PARTITION_COLUMN))
-    moved = moved.withColumn("_texts", F.from_json("_texts", "array<string>"))
+    valid = F.is_valid_utf8(F.concat_ws("\n", *texts))
+    packed, plain = F.when(valid, F.to_json(F.array(*texts))), F.when(~valid, F.array(*texts))
+    moved = rows.select(*others, packed.alias("_packed"), plain.alias("_plain")).hint("rebalance", F.col(PARTITION_COLUMN))
+    moved = moved.withColumn("_texts", F.coalesce("_plain", F.from_json("_packed", "array<string>")))
     return moved.select(*(F.get("_texts", F.lit(texts.index(c))).alias(c) if c in texts else c for c in rows.columns))
 
 

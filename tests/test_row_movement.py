@@ -15,7 +15,7 @@ from menuflow.session import scratch
 from menuflow.sources.delimited import write_tsv
 from menuflow.sources.tables import country_codes, listing_pages
 from menuflow.streaming.inbox import city_day_counts
-from menuflow.warehouse.tables import new_database, session_setting
+from menuflow.warehouse.tables import append, new_database, session_setting
 
 
 @pytest.fixture
@@ -94,3 +94,25 @@ def test_extract_files_are_gzipped_text(spark, tmp_path):
     write_tsv(spark.createDataFrame([("a", None, "b c")], "x string, y string, z string").coalesce(1), str(tmp_path / "out"))
     (file,) = (tmp_path / "out").glob("part-*")
     assert gzip.decompress(file.read_bytes()) == b"a\t\tb c\n"
+
+
+def test_texts_stay_the_same_when_a_batch_is_published(spark):
+    # Made-up names, the last ones with bytes that are not UTF-8.
+    texts = ["", "null", 'a\tb\n"c" \\N', "é 😀", "\0"]
+    names = ["NULL", *(f"CAST(X'{x.hex()}' AS STRING)" for x in [*(t.encode() for t in texts), b"A\xffB", b"\xc3"])]
+    wh = P.Warehouse(new_database(spark, "moves"))
+    P.ensure_tables(spark, wh)
+    values = {"name": "made", "source_file": "'f'", "filedate": "'20240105_090000'"}
+    fields = spark.table(wh.raw).schema.fields + spark.table(wh.listings).schema.fields[-1:]
+    batch = spark.range(1).selectExpr(f"explode(array({', '.join(names)})) AS made").selectExpr(*(f"CAST({values.get(f.name, 'NULL')} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields))
+    P.publish(batch, wh)
+    for table in (wh.raw, wh.listings):
+        got, want = ([r.h for r in rows.selectExpr("hex(name) AS h").collect()] for rows in (spark.table(table), batch))
+        assert len(want) == 8 and sorted(map(str, got)) == sorted(map(str, want))
+
+
+def test_tables_are_compressed_with_zstandard(spark):
+    wh = P.Warehouse(new_database(spark, "packed"))
+    P.ensure_tables(spark, wh)
+    append(spark.createDataFrame([(1, "Somewhere")], "country_code int, country string"), wh.countries)
+    assert all(".zstd." in f for f in spark.table(wh.countries).inputFiles())
