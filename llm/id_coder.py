@@ -14,6 +14,7 @@ ids, number of words, CRC-32 of the ids), followed by its 32-bit words.
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -28,63 +29,48 @@ WORD, LOW_WORD = U(32), U(2**32 - 1)
 # evenly by their low byte (8 bits), then by the frequency of their high byte (12 bits).
 SOURCE_BITS, REST_BITS, CLASS_BITS = 6, 20, 12
 SPAN_BITS = U(SOURCE_BITS + REST_BITS)
+# Which count of hits grows (order 2, order 1 or the rest), by which predictions held: neither, order 1, order 2, both.
+HIT = np.array([2, 1, 0, 0])
 
 
 class Mixture:
     """Statistics of ``n`` blocks in step, updated alike while writing and reading."""
 
-    def __init__(self, n: int, reading: bool):
-        self.n, self.reading = n, reading
+    def __init__(self, n: int):
+        self.n = n
         self.slot, self.kind, self.high = (np.arange(n) * size for size in (SLOTS, 16, 256))
         self.last = [np.zeros(n * SLOTS, np.uint16) for _ in range(2)]
         self.hits = np.tile(np.array([1, 1, 4]), n * 16)
-        self.counts = np.ones(n * 256, np.int32)
-        self.recent = np.zeros(n, np.int64)
-        self.one = self.two = np.zeros(n, np.int64)
-        self.step = 0
+        self.counts = np.ones(n * 256, np.int64)
 
     def share_out(self) -> None:
         """Turn the hits and counts so far into shares; each keeps at least one part."""
         hits = np.cumsum(self.hits.reshape(-1, 3), axis=1)
         parts = (1 << SOURCE_BITS) - 3
-        self.edge = [(parts * hits[:, k] // hits[:, 2] + k + 1).astype(U) for k in range(2)]
+        self.edge = [parts * hits[:, k] // hits[:, 2] + k + 1 << REST_BITS for k in range(2)]
         total = np.zeros((self.n, 257), np.int64)
         np.cumsum(self.counts.reshape(self.n, 256), axis=1, out=total[:, 1:])
         total = total * ((1 << CLASS_BITS) - 256) // total[:, -1:] + np.arange(257)
-        share = np.diff(total, axis=1).ravel()
-        self.start, self.share = total[:, :-1].ravel().astype(U), share.astype(U)
-        if self.reading:
-            self.class_at = np.repeat(np.tile(np.arange(256, dtype=np.uint8), self.n), share)
-
-    def expect(self, span: np.ndarray) -> None:
-        """Predict the next ids and divide ``span`` among order 2, order 1 and the rest."""
-        if self.step % 256 == 0 or self.step & (self.step - 1) == 0:
-            self.share_out()
-        self.at = self.slot + ((self.one * 40503 + self.two * 30011 >> 4) & (SLOTS - 1)), self.slot + (self.one & (SLOTS - 1))
-        self.guess = [table[at] for table, at in zip(self.last, self.at)]
-        self.state = self.kind + self.recent
-        first, second = self.edge[0][self.state], self.edge[1][self.state]
-        unit = span >> SPAN_BITS
-        part = unit << U(REST_BITS)
-        self.first, self.second = part * first, part * second
-        self.unit = unit * (U(1 << SOURCE_BITS) - second)
-
-    def narrow(self, ids: np.ndarray, by_two: np.ndarray, by_one: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where the ids' own parts of the span start, and how long they are."""
-        kind = self.high + (ids >> 8)
-        start = self.second + self.unit * (((ids & 255) << CLASS_BITS).astype(U) + self.start[kind])
-        start = np.where(by_two, U(0), np.where(by_one, self.first, start))
-        length = np.where(by_two, self.first, np.where(by_one, self.second - self.first, self.unit * self.share[kind]))
-        return start, length
-
-    def learn(self, ids: np.ndarray, by_two: np.ndarray, by_one: np.ndarray) -> None:
-        self.hits[self.state * 3 + np.where(by_two, 0, 2 - by_one)] += 1
-        self.recent = (self.recent << 2 & 12) | by_two * 2 | (ids == self.guess[1])
-        for table, at in zip(self.last, self.at):
-            table[at] = ids
-        self.counts[self.high + (ids >> 8)] += 8
-        self.two, self.one = self.one, ids
-        self.step += 1
+        self.start, self.share = total[:, :-1].ravel(), np.diff(total, axis=1).ravel()
+
+    def contexts(self, two: np.ndarray, one: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ids that followed the last two ids, and the last one, are remembered."""
+        return self.slot + ((one * 40503 + two * 30011 >> 4) & (SLOTS - 1)), self.slot + (one & (SLOTS - 1))
+
+    def states(self, right: np.ndarray) -> np.ndarray:
+        """What held in the two steps before each; the first two rows of ``right`` belong to earlier steps."""
+        return self.kind + (right[:-2] << 2 | right[1:-1])
+
+    def count(self, ids: np.ndarray, right: np.ndarray) -> None:
+        """Add the ids of some steps, and which predictions held, to the statistics."""
+        self.hits += np.bincount((self.states(right) * 3 + HIT[right[2:]]).ravel(), minlength=len(self.hits))
+        self.counts += 8 * np.bincount((self.high + (ids >> 8)).ravel(), minlength=len(self.counts))
+
+
+def _stretches(steps: int) -> Iterator[tuple[int, int]]:
+    """First and last step (exclusive) of the stretches that keep their shares: short ones first, then 256 steps."""
+    first = [k for k in range(steps) if k % 256 == 0 or k & (k - 1) == 0]
+    return zip(first, [*first[1:], steps])
 
 
 def write_blocks(ids: np.ndarray) -> bytes:
@@ -97,27 +83,55 @@ def write_blocks(ids: np.ndarray) -> bytes:
     return b"".join(out)
 
 
+def _places(model: Mixture, table: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the parts of the ids in ``table`` start in a span of 2**26, and how long they are.
+
+    The first two rows of ``table`` and ``right`` belong to the steps before; ``right`` tells which
+    predictions held and is filled in.
+    """
+    ids = table[2:]
+    guesses = []
+    for last, at in zip(model.last, model.contexts(table[:-2], table[1:-1])):
+        guess = np.empty(ids.shape, np.uint16)
+        for k, now in enumerate(ids.astype(np.uint16)):
+            guess[k] = last[at[k]]
+            last[at[k]] = now
+        guesses.append(guess == ids)
+    by_two, by_one = guesses
+    right[2:] = by_two * np.uint8(2) + by_one
+    state = model.states(right)
+    first, second = model.edge[0][state], model.edge[1][state]
+    high, rest = model.high + (ids >> 8), (1 << SOURCE_BITS) - (second >> REST_BITS)
+    start = np.where(by_two, 0, np.where(by_one, first, second + rest * (((ids & 255) << CLASS_BITS) + model.start[high])))
+    length = np.where(by_two, first, np.where(by_one, second - first, rest * model.share[high]))
+    model.count(ids, right)
+    return start.astype(U), length.astype(U)
+
+
 def _write(ids: np.ndarray) -> list[bytes]:
     n, steps = -(-len(ids) // BLOCK_IDS), min(len(ids), BLOCK_IDS)
     table = np.zeros(n * steps, np.int64)  # a last block that is shorter is filled up with zeros
     table[: len(ids)] = ids
-    table = np.ascontiguousarray(table.reshape(n, steps).T)
-    model, low, span, row = Mixture(n, reading=False), np.zeros(n, U), np.full(n, 2**64 - 1, U), np.arange(n)
+    # Two rows before the first step stand for what came before it.
+    table = np.concatenate((np.zeros((2, n), np.int64), table.reshape(n, steps).T))
+    right = np.zeros((steps + 2, n), np.uint8)
+    model, low, span, row = Mixture(n), np.zeros(n, U), np.full(n, 2**64 - 1, U), np.arange(n)
     words, used = np.zeros((steps + 2) * n, U), np.zeros(n, np.int64)
-    for now in table:
-        model.expect(span)
-        by_two = now == model.guess[0]
-        by_one = ~by_two & (now == model.guess[1])
-        start, span = model.narrow(now, by_two, by_one)
-        low = low + start
-        over = np.flatnonzero(low < start)
-        words[(used[over] - 1) * n + over] += U(1)
-        full = np.flatnonzero(span <= LOW_WORD)
-        words[used[full] * n + full] = low[full] >> WORD
-        used[full] += 1
-        low[full] <<= WORD
-        span[full] <<= WORD
-        model.learn(now, by_two, by_one)
+    for first, end in _stretches(steps):
+        model.share_out()
+        for start, length in zip(*_places(model, table[first : end + 2], right[first : end + 2])):
+            unit = span >> SPAN_BITS
+            start, span = unit * start, unit * length
+            low += start
+            over = np.flatnonzero(low < start)
+            if len(over):
+                words[(used[over] - 1) * n + over] += U(1)
+            full = np.flatnonzero(span <= LOW_WORD)
+            at, moved = used[full], low[full]
+            words[at * n + full] = moved >> WORD
+            used[full] = at + 1
+            low[full] = moved << WORD
+            span[full] <<= WORD
     for _ in range(2):
         words[used * n + row] = low >> WORD
         used += 1
@@ -148,27 +162,50 @@ def read_blocks(coded: bytes) -> np.ndarray:
 def _read(data: np.ndarray, heads: list[tuple[int, int, int, int]]) -> np.ndarray:
     at, length, _, sums = (np.array(x, np.int64) for x in zip(*heads))
     n, steps, final = len(heads), int(length.max()), len(data) - 1
-    model, span = Mixture(n, reading=True), np.full(n, 2**64 - 1, U)
+    model, span = Mixture(n), np.full(n, 2**64 - 1, U)
     code = (data[at].astype(U) << WORD) | data[at + 1]
     at = at + 2
     block = np.arange(n) << CLASS_BITS
-    table = np.zeros((steps, n), np.uint16)
-    for step in range(steps):
-        model.expect(span)
-        by_two = code < model.first
-        by_one = ~by_two & (code < model.second)
-        # Where a prediction holds, the place among the rest means nothing and is not used.
-        place = ((code - model.second) // model.unit).astype(np.int64) & ((1 << REST_BITS) - 1)
-        high = model.class_at[block + (place & ((1 << CLASS_BITS) - 1))].astype(np.int64)
-        now = np.where(by_two, model.guess[0], np.where(by_one, model.guess[1], high << 8 | place >> CLASS_BITS))
-        start, span = model.narrow(now, by_two, by_one)
-        code = code - start
-        full = np.flatnonzero(span <= LOW_WORD)
-        code[full] = (code[full] << WORD) | data[np.minimum(at[full], final)]  # damaged blocks may read on
-        at[full] += 1
-        span[full] <<= WORD
-        model.learn(now, by_two, by_one)
-        table[step] = now
+    table, right = np.zeros((steps, n), np.uint16), np.zeros((steps + 2, n), np.uint8)
+    one = two = np.zeros(n, np.int64)
+    last_two, last_one = model.last
+    for begin, end in _stretches(steps):
+        model.share_out()
+        class_at = np.repeat(np.tile(np.arange(256, dtype=np.uint8), n), model.share)
+        for step in range(begin, end):
+            at_two, at_one = model.contexts(two, one)
+            guess_one = last_one[at_one]
+            state = model.kind + (right[step] << 2 | right[step + 1])
+            first, second = model.edge[0][state], model.edge[1][state]
+            unit = span >> SPAN_BITS
+            place = (code // unit).view(np.int64)
+            by_two = place < first
+            now = np.where(by_two, last_two[at_two], guess_one)
+            start = np.where(by_two, 0, first)
+            width = np.where(by_two, first, second - first)
+            new = np.flatnonzero(place >= second)  # neither prediction held
+            behind = second[new]
+            rest = (1 << SOURCE_BITS) - (behind >> REST_BITS)
+            among = ((place[new] - behind).astype(np.uint32) // rest.astype(np.uint32)).astype(np.int64) & ((1 << REST_BITS) - 1)
+            byte = among >> CLASS_BITS
+            high = class_at[block[new] + (among & ((1 << CLASS_BITS) - 1))].astype(np.int64)
+            now[new] = high << 8 | byte
+            high += model.high[new]
+            start[new] = behind + rest * ((byte << CLASS_BITS) + model.start[high])
+            width[new] = rest * model.share[high]
+            code -= unit * start.view(U)
+            span = unit * width.view(U)
+            full = np.flatnonzero(span <= LOW_WORD)
+            read = at[full]
+            code[full] = (code[full] << WORD) | data[np.minimum(read, final)]  # damaged blocks may read on
+            at[full] = read + 1
+            span[full] <<= WORD
+            last_two[at_two] = now
+            last_one[at_one] = now
+            table[step] = now
+            right[step + 2] = by_two * np.uint8(2) + (now == guess_one)
+            two, one = one, now.astype(np.int64)
+        model.count(table[begin:end], right[begin : end + 2])
     parts = []
     for k, ids in enumerate(np.ascontiguousarray(table.T)):
         part = ids[: length[k]].astype("<u4")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
@@ -23,6 +25,12 @@ def test_blocks_round_trip(ids):
     assert id_coder.read_blocks(coded).tolist() == list(ids)
 
 
+def test_coded_bytes_stay_the_same():
+    """Files written earlier can be read only as long as the same ids give the same bytes."""
+    ids = np.arange(20_000) ** 2 % 1009 * 61
+    assert zlib.crc32(id_coder.write_blocks(ids)) == 2575992919
+
+
 def test_damage_is_noticed():
     coded = bytearray(id_coder.write_blocks(np.arange(3000) % 500))
     coded[200] ^= 1
