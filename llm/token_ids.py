@@ -8,8 +8,10 @@ calls the tokenizer only for new ones.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 
@@ -39,7 +41,7 @@ class ChunkEncoder:
             self.forget()
         found = self.encode(chunks)
         sizes = np.fromiter(map(len, found), np.int64, len(found))
-        flat = np.fromiter((x for ids in found for x in ids), np.uint32, int(sizes.sum()))
+        flat = np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))
         slots = np.arange(len(self.starts) - 1, len(self.starts) - 1 + len(keys), dtype=np.int32)
         self.starts = np.concatenate((self.starts, self.starts[-1] + np.cumsum(sizes)))
         self.pool = np.concatenate((self.pool, flat))
@@ -81,7 +83,12 @@ class ChunkEncoder:
 
 @lru_cache(maxsize=2)
 def library_encoder(definition: str) -> ChunkEncoder:
-    """Encoder for a tokenizer of the ``tokenizers`` library, given the text of its JSON file."""
+    """Encoder for a tokenizer of the ``tokenizers`` library, given the text of its JSON file.
+
+    Spark runs a task per core, so the library starts no threads of its own unless
+    ``TOKENIZERS_PARALLELISM`` asks for them.
+    """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition)

@@ -8,10 +8,11 @@ import os
 import zlib
 
 import numpy as np
+import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from llm import byte_pairs, packing, quality_rules
+from llm import byte_pairs, packing, quality_rules, token_ids
 from llm.stages import tokenizer_file
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -114,3 +115,13 @@ def test_long_words_that_weigh_the_same_keep_their_own_ids(spark):
     assert {r.doc_id: r.ids_crc32 for r in packing.pack_texts(docs).collect()} == want
     figures = quality_rules.judge(spark.createDataFrame([(0, "\n".join(twins))], "doc_id long, text string")).first()
     assert figures.n_dup_lines == 0
+
+
+@pytest.mark.parametrize("chosen, used", [(None, "false"), ("true", "true")])
+def test_tokenizer_starts_threads_only_if_asked(monkeypatch, chosen, used):
+    monkeypatch.setenv("TOKENIZERS_PARALLELISM", chosen or "")
+    if chosen is None:
+        monkeypatch.delenv("TOKENIZERS_PARALLELISM")
+    token_ids.library_encoder.cache_clear()
+    token_ids.library_encoder(tokenizer_file("byte_bpe_50k.json"))
+    assert os.environ["TOKENIZERS_PARALLELISM"] == used
