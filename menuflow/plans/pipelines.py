@@ -162,22 +162,21 @@ def refresh_countries(spark: SparkSession, table: str, csv_path: str) -> None:
     overwrite(read_header_csv(spark, csv_path), table)
 
 
-def claim_stamps(batch: DataFrame, wh: Warehouse) -> DataFrame:
-    """The batch's files and stamps that are new to the warehouse.
+def claim_stamps(files: DataFrame, wh: Warehouse) -> DataFrame:
+    """Those of a batch's ``files`` (name and stamp, each pair once) that are new to the warehouse.
 
     Raises ValueError if a stamp already holds rows of a file that the batch
     lacks, since replacing its partition would lose them.  A replay claims
     nothing new.
     """
-    known = batch.sparkSession.table(wh.stamp_files)
-    own = batch.select("source_file", PARTITION_COLUMN).distinct()
-    lost = known.join(own.select(PARTITION_COLUMN).distinct(), PARTITION_COLUMN, "left_semi").join(
-        own, ["source_file", PARTITION_COLUMN], "left_anti"
+    known = files.sparkSession.table(wh.stamp_files)
+    lost = known.join(files.select(PARTITION_COLUMN), PARTITION_COLUMN, "left_semi").join(
+        files, ["source_file", PARTITION_COLUMN], "left_anti"
     )
     first = lost.limit(1).collect()
     if first:
         raise ValueError(f"stamp {first[0][PARTITION_COLUMN]} belongs to {first[0].source_file}; load the batch under other stamps")
-    return own.join(known, ["source_file", PARTITION_COLUMN], "left_anti")
+    return files.join(known, ["source_file", PARTITION_COLUMN], "left_anti")
 
 
 def _by_stamp(rows: DataFrame) -> DataFrame:
@@ -201,17 +200,19 @@ def publish(batch: DataFrame, wh: Warehouse, materialize: bool = True, gathered:
     Rows whose stamp is not 8 digits, underscore, 6 digits are rejected, so a
     file loaded twice under a ``_copy_1`` name loads nothing.  A stamp that
     belongs to other files is refused before anything is written.  The batch
-    feeds three writes, so unless it is already materialized by stamp it is first
-    kept in the shared folder and computed once.  Rows move between tasks at most
+    feeds two writes, so unless it is already materialized by stamp it is first
+    kept in the shared folder and computed once; its files are listed once, and
+    stamps are checked on that list.  Rows move between tasks at most
     once: not if they are ``gathered``, as in files written by stamp.
     """
     if materialize:
         batch = settle(batch if gathered else _by_stamp(batch), "batch")
     well_formed = F.coalesce(F.col(PARTITION_COLUMN).rlike(STAMP_TEXT), F.lit(False))
-    append(claim_stamps(batch.where(well_formed), wh), wh.stamp_files)
+    files = settle(batch.select("source_file", PARTITION_COLUMN).distinct(), "batch-files")
+    append(claim_stamps(files.where(well_formed), wh), wh.stamp_files)
     append(batch.where(well_formed).select(*LISTING_COLUMNS, "source_file"), wh.raw)
     overwrite_partitions(batch.where(well_formed).select(*LISTING_COLUMNS, PARTITION_COLUMN), wh.listings, gathered=True)
-    rejected = batch.where(~well_formed).select("source_file", PARTITION_COLUMN).distinct()
+    rejected = files.where(~well_formed)
     append(rejected, wh.rejected)
     return rejected
 
@@ -274,11 +275,11 @@ def monthly_backfill(spark: SparkSession, pages: DataFrame, country_csv: str, wh
     """
     ensure_tables(spark, wh)
     arrived = F.date_from_unix_date(F.floor(F.unix_seconds(F.max("arrived_at")) / 86400).cast("int"))
-    months = pages.groupBy("source_file").agg(F.date_format(arrived, "yyyy-MM").alias("_month"))
+    months = settle(pages.groupBy("source_file").agg(F.date_format(arrived, "yyyy-MM").alias("_month")), "file-months")
     by_month = f"{output}/pages"
     pages.join(sent_whole(months, SENT_WHOLE), "source_file").write.partitionBy("_month").parquet(by_month)
     dealt = spark.read.schema(T.StructType([*pages.schema.fields, T.StructField("_month", T.StringType())])).parquet(by_month)
-    for row in dealt.select("_month").distinct().orderBy("_month").collect():
+    for row in months.where(F.col("source_file").isNotNull()).select("_month").distinct().orderBy("_month").collect():
         run_ts = dt.datetime.strptime(row["_month"], "%Y-%m").replace(hour=9)
         extract = f"{output}/extract-{row['_month']}"
         extract_job(spark, dealt.where(F.col("_month") == row["_month"]), extract, wh.audit, run_ts)

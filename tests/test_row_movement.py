@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 
 import pytest
+from pyspark.sql import functions as F
 
 from menuflow.functions.text import row_digest
 from menuflow.operators.flatten import typed_listings
@@ -54,6 +55,43 @@ def test_monthly_loads_take_the_rows_as_the_extract_left_them(spark, sf_tiny, ga
     assert runs and gatherings.count("rebalance") == runs // 2
 
 
+@pytest.fixture
+def counted(spark):
+    """Adds a column of file names to rows and counts how often one is worked out."""
+    reads = spark.sparkContext.accumulator(0)
+
+    def name(file):
+        reads.add(1)
+        return file
+
+    return reads, F.udf(name, "string").asNondeterministic()
+
+
+def test_a_batch_is_read_once_to_list_its_files(spark, counted):
+    reads, name = counted
+    wh = P.Warehouse(new_database(spark, "reads"))
+    P.ensure_tables(spark, wh)
+    stamps = ["20240105_090000", "20240105_090001", "20240105_090000_copy_1", None]
+    rows = [(k, f"f{k % 4}", stamps[k % 4]) for k in range(40)]
+    made = {"res_id": F.col("k"), "source_file": name("f"), "filedate": F.col("s")}
+    fields = spark.table(wh.raw).schema.fields + spark.table(wh.listings).schema.fields[-1:]
+    batch = spark.createDataFrame(rows, "k long, f string, s string").select(*(made.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in fields))
+    rejected = P.publish(batch, wh, materialize=False)
+    assert reads.value == 2 * 40  # to list the files, and for the raw rows, which keep their file's name
+    assert {tuple(r) for r in rejected.collect()} == {("f2", stamps[2]), ("f3", None)}
+    assert {tuple(r) for r in spark.table(wh.stamp_files).collect()} == {("f0", stamps[0]), ("f1", stamps[1])}
+    assert spark.table(wh.raw).count() == spark.table(wh.listings).count() == 20
+
+
+def test_a_backfill_reads_pages_once_to_find_months_and_once_to_deal_them(spark, sf_tiny, counted):
+    reads, name = counted
+    pages = listing_pages(spark, sf_tiny)
+    wh = P.Warehouse(new_database(spark, "reads"))
+    named = pages.withColumn("source_file", name("source_file"))
+    P.monthly_backfill(spark, named, country_csv(spark, sf_tiny), wh, scratch(spark, "months"))
+    assert reads.value == 2 * pages.count()
+
+
 def test_repeated_pages_are_found_without_a_join_of_pages(spark, sf_tiny):
     assert "Join" not in repeated_pages(spark, sf_tiny)._jdf.queryExecution().optimizedPlan().toString()
 
