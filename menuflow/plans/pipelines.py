drop_tables: sort fewer rows per task when writing by stamp

Symptom: Filling the tables spilled to disk twice: while the extract was written by stamp, and while the published table was.
Evidence: With 1,941,483 listings, four cores and 1.3 GB of memory, 420 MB were spilled. Each task sorted about 390,000 whole rows, which take many times the bytes of the packed or compressed rows by which Spark sizes tasks.
Fix: Rows are gathered by stamp into more pieces, joined up to 16 MB instead of 64 MB, and the two writes read 8 MB of files per task instead of 128 MB. Smaller sizes set for the session stay.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2102 -> 2067 s, shuffle 2.08 -> 2.08 GB, spill 0.62 -> 0.00 GB, read 4.63 -> 4.61 GB, longest task 36 -> 22 s, peak JVM execution memory of a task 906 -> 537 MB; at 6 GB of input CPU 10384 -> 10441 s, shuffle 12.47 -> 12.47 GB, spill 26.99 -> 0.00 GB, read 27.77 -> 27.69 GB, longest task 66 -> 32 s, peak JVM execution memory of a task 1275 -> 806 MB; with hot keys, at 1 GB of input CPU 2111 -> 2073 s, shuffle 2.08 -> 2.08 GB, spill 0.62 -> 0.00 GB, read 4.63 -> 4.61 GB, longest task 37 -> 24 s, peak JVM execution memory of a task 906 -> 537 MB.

@@ -41,10 +41,15 @@ from menuflow.sources.delimited import hive_text_fields, read_header_csv, read_t
 from menuflow.session import ensure_checkpoint_dir, sent_whole, settle
 from menuflow.sources.json_text import inbox_rows
 from menuflow.warehouse.audit import record_run
-from menuflow.warehouse.tables import append, create_table, drop_tables, overwrite, overwrite_partitions
+from menuflow.warehouse.tables import append, create_table, drop_tables, overwrite, overwrite_partitions, size_at_most
 
 EXTRACT_COMMAND = "spark-submit extract"
 
+#: Writing by stamp sorts whole rows in each task.  In memory they take many times the bytes of packed and
+#: compressed ones, so such a task gets fewer bytes than Spark would give it: in a shuffle, and from files.
+GATHERED_BYTES = 16 * 2**20
+READ_BYTES = 8 * 2**20
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -135,8 +140,11 @@ def extract_job(
         # Building the rows runs jobs (file ranks), so it belongs to the audited work.
         written = extract_rows(pages, run_ts)
         if materialize:
-            written = settle(_by_stamp(written), "stamped-rows")
-        write_tsv(written, output, partition_by=PARTITION_COLUMN, gathered=materialize)
+            written = _settle_by_stamp(written, "stamped-rows")
+            with size_at_most(spark, "spark.sql.files.maxPartitionBytes", READ_BYTES):
+                write_tsv(written, output, partition_by=PARTITION_COLUMN, gathered=True)
+        else:
+            write_tsv(written, output, partition_by=PARTITION_COLUMN)
         done["rows"] = written
 
     _audited(spark, audit_table, EXTRACT_STEP, command, work)
@@ -189,11 +197,19 @@ def _by_stamp(rows: DataFrame) -> DataFrame:
     others = [c for c in rows.columns if c not in texts]
     valid = F.is_valid_utf8(F.concat_ws("\n", *texts))
     packed, plain = F.when(valid, F.to_json(F.array(*texts))), F.when(~valid, F.array(*texts))
-    moved = rows.select(*others, packed.alias("_packed"), plain.alias("_plain")).hint("rebalance", F.col(PARTITION_COLUMN))
+    # Many small pieces, which Spark joins up again, so that few stamps are cut to keep tasks small.
+    pieces = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    moved = rows.select(*others, packed.alias("_packed"), plain.alias("_plain")).hint("rebalance", pieces, F.col(PARTITION_COLUMN))
     moved = moved.withColumn("_texts", F.coalesce("_plain", F.from_json("_packed", "array<string>")))
     return moved.select(*(F.get("_texts", F.lit(texts.index(c))).alias(c) if c in texts else c for c in rows.columns))
 
 
+def _settle_by_stamp(rows: DataFrame, name: str) -> DataFrame:
+    """The rows kept in the shared folder, gathered by stamp into files that a task can sort in memory."""
+    with size_at_most(rows.sparkSession, "spark.sql.adaptive.advisoryPartitionSizeInBytes", GATHERED_BYTES):
+        return settle(_by_stamp(rows), name)
+
+
 def publish(batch: DataFrame, wh: Warehouse, materialize: bool = True, gathered: bool = False) -> DataFrame:
     """Append raw rows and replace the batch's partitions; return the rejected files.
 
@@ -206,12 +222,13 @@ def publish(batch: DataFrame, wh: Warehouse, materialize: bool = True, gathered:
     once: not if they are ``gathered``, as in files written by stamp.
     """
     if materialize:
-        batch = settle(batch if gathered else _by_stamp(batch), "batch")
+        batch = settle(batch, "batch") if gathered else _settle_by_stamp(batch, "batch")
     well_formed = F.coalesce(F.col(PARTITION_COLUMN).rlike(STAMP_TEXT), F.lit(False))
     files = settle(batch.select("source_file", PARTITION_COLUMN).distinct(), "batch-files")
     append(claim_stamps(files.where(well_formed), wh), wh.stamp_files)
     append(batch.where(well_formed).select(*LISTING_COLUMNS, "source_file"), wh.raw)
-    overwrite_partitions(batch.where(well_formed).select(*LISTING_COLUMNS, PARTITION_COLUMN), wh.listings, gathered=True)
+    with size_at_most(batch.sparkSession, "spark.sql.files.maxPartitionBytes", READ_BYTES):
+        overwrite_partitions(batch.where(well_formed).select(*LISTING_COLUMNS, PARTITION_COLUMN), wh.listings, gathered=True)
     rejected = files.where(~well_formed)
     append(rejected, wh.rejected)
     return rejected

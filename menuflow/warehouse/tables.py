@@ -120,6 +120,12 @@ def _is_purged(spark: SparkSession, table: str) -> bool:
     return flags.get(PURGE_FLAG, "").lower() == "true"
 
 
+def size_at_most(spark: SparkSession, key: str, most: int):
+    """Lower a session setting that holds a size in bytes to ``most`` for a while; a smaller one stays."""
+    now = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(key))
+    return session_setting(spark, key, f"{min(now, most)}b")
+
+
 @contextmanager
 def session_setting(spark: SparkSession, key: str, value: str):
     old = spark.conf.get(key, None)

@@ -16,7 +16,7 @@ from menuflow.session import scratch
 from menuflow.sources.delimited import write_tsv
 from menuflow.sources.tables import country_codes, listing_pages
 from menuflow.streaming.inbox import city_day_counts
-from menuflow.warehouse.tables import append, new_database, session_setting
+from menuflow.warehouse.tables import append, new_database, session_setting, size_at_most
 
 
 @pytest.fixture
@@ -149,6 +149,34 @@ def test_texts_stay_the_same_when_a_batch_is_published(spark):
         assert len(want) == 8 and sorted(map(str, got)) == sorted(map(str, want))
 
 
+def test_tasks_that_sort_rows_by_stamp_stay_small(spark, monkeypatch):
+    for size in ("GATHERED_BYTES", "READ_BYTES"):
+        monkeypatch.setattr(P, size, 200_000, raising=False)
+    wh = P.Warehouse(new_database(spark, "small"))
+    P.ensure_tables(spark, wh)
+    made = {"name": F.sha2(F.col("id").cast("string"), 512), "source_file": F.concat(F.lit("f"), F.col("id") % 40),
+            "filedate": F.concat(F.lit("20240105_0900"), F.lpad(F.col("id") % 40, 2, "0"))}
+    fields = spark.table(wh.raw).schema.fields + spark.table(wh.listings).schema.fields[-1:]
+    batch = spark.range(20_000).select(*(made.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in fields))
+    joined = "spark.sql.adaptive.coalescePartitions"  # pieces are joined up by size only, as those of large tables are
+    with session_setting(spark, f"{joined}.minPartitionSize", "1b"), session_setting(spark, f"{joined}.parallelismFirst", "false"):
+        P.publish(batch, wh)
+    # The names of files begin with the number of the task that wrote them.
+    files = spark.table(wh.listings).groupBy(F.input_file_name().alias("file")).count()
+    tasks = files.groupBy(F.regexp_extract("file", r"/part-(\d+)-[^/]*$", 1)).agg(F.sum("count").alias("n")).collect()
+    assert sum(t.n for t in tasks) == 20_000 and max(t.n for t in tasks) <= 5_000
+    assert files.count() <= 50  # most stamps still come in one file
+
+
+def test_smaller_sizes_set_for_a_session_stay(spark):
+    key = "spark.sql.files.maxPartitionBytes"
+    for now, want in (("1m", 2**20), ("1g", 2**23)):
+        with session_setting(spark, key, now):
+            with size_at_most(spark, key, 2**23):
+                assert spark.conf.get(key) == f"{want}b"
+            assert spark.conf.get(key) == now
+
+
 def test_tables_are_compressed_with_zstandard(spark):
     wh = P.Warehouse(new_database(spark, "packed"))
     P.ensure_tables(spark, wh)
